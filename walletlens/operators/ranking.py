@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import cmp_to_key
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,6 +85,8 @@ def rank_rows(
     """
     within = list(within or [])
     sums = dict(sums or {})
+    # The input is read four times (count, sample, ranges, sizes): keep it.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     boundaries = range_boundaries(df, order, ranges, seed)
     bucket = F.lit(0)
     for b in boundaries:
@@ -130,7 +133,9 @@ def group_quantiles(
     each quantile are looked up, by a join on (group, rank).
     """
     rows = df.where(F.col(value_col).isNotNull()).select(*group_cols, value_col, tiebreak)
-    ranked = rank_rows(rows, [(value_col, True), (tiebreak, True)], within=group_cols, ranges=ranges)
+    ranked = rank_rows(rows, [(value_col, True), (tiebreak, True)], within=group_cols, ranges=ranges).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     counts = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     position = (F.col("_n") - 1) * F.col("prob")
     targets = (

@@ -167,3 +167,38 @@ def feature_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.route_population(_run(spark, data_dir).features)
+
+
+# ------------------------------------------------------------- segmentation
+
+
+def _segmentation(spark: SparkSession, data_dir: str):
+    from walletlens.plans.segmentation import SegmentationRun
+
+    return SegmentationRun(_run(spark, data_dir))
+
+
+def clustering_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _segmentation(spark, data_dir).matrix
+
+
+def winsor_bounds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _segmentation(spark, data_dir).winsor_bounds_approx()
+
+
+def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _segmentation(spark, data_dir).sweep.summary(spark)
+
+
+def k_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _segmentation(spark, data_dir).k_evaluation
+
+
+def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _segmentation(spark, data_dir).assignments
+
+
+def decline_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    from walletlens.operators.risk import decline_labels as labels
+
+    return labels(_run(spark, data_dir).features)

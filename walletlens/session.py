@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
+_PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 # Settings every session running these jobs should have: adaptive execution
 # (runtime re-planning, partition coalescing and skew-join splitting, which
 # handles a cardholder holding a large share of all rows), UTC session time
@@ -18,7 +22,15 @@ RECOMMENDED_CONF = {
 
 
 def build_local_session(app_name: str = "walletlens", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session for development and tests (no web UI)."""
+    """A local session for development and tests (no web UI).
+
+    Python workers of a local session inherit this process's environment, so
+    the package folder is put on their path. On a cluster, ship the package
+    with ``--py-files`` instead.
+    """
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if _PACKAGE_ROOT not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([_PACKAGE_ROOT, *paths])
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
