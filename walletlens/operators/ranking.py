@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletlens.operators.broadcast import collect_bounded
+from walletlens.session import cut_lineage
 
 # Sample rows drawn per range when choosing range boundaries.
 _SAMPLE_PER_RANGE = 40
@@ -85,8 +86,9 @@ def rank_rows(
     """
     within = list(within or [])
     sums = dict(sums or {})
-    # The input is read four times (count, sample, ranges, sizes): keep it.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    # The input is read four times (count, sample, ranges, sizes); reading one
+    # materialized copy also keeps every read identical.
+    df = cut_lineage(df)
     boundaries = range_boundaries(df, order, ranges, seed)
     bucket = F.lit(0)
     for b in boundaries:

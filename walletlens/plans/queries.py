@@ -202,3 +202,52 @@ def decline_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     from walletlens.operators.risk import decline_labels as labels
 
     return labels(_run(spark, data_dir).features)
+
+
+# --------------------------------------------------------------------- risk
+
+
+def _risk(spark: SparkSession, data_dir: str):
+    from walletlens.plans.risk import RiskRun
+
+    return RiskRun(_run(spark, data_dir))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _risk(spark, data_dir).split
+
+
+def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _risk(spark, data_dir).encoded_long()
+
+
+def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _risk(spark, data_dir).logistic_scores()
+
+
+def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _risk(spark, data_dir).logistic_coefficients()
+
+
+def boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _risk(spark, data_dir).boosted_scores
+
+
+def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _risk(spark, data_dir).risk_scores
+
+
+def feature_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _risk(spark, data_dir).contributions
+
+
+def top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _risk(spark, data_dir).top_drivers()
+
+
+def driver_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _risk(spark, data_dir).driver_importance()
+
+
+def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _risk(spark, data_dir).model_metrics()

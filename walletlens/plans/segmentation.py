@@ -19,6 +19,7 @@ from walletlens.operators import clustering as cl
 from walletlens.operators import features as feat
 from walletlens.operators import segments as seg
 from walletlens.plans.run import WalletShareRun
+from walletlens.session import cut_lineage
 
 
 class SegmentationRun:
@@ -27,13 +28,17 @@ class SegmentationRun:
         self.config = wallet.config
         self.restarts = restarts or self.config.kmeans_restarts
 
+    @cached_property
+    def features(self) -> DataFrame:
+        return cut_lineage(self.features)
+
     @cached_property
     def population(self) -> DataFrame:
-        return feat.route_population(self.wallet.features)
+        return feat.route_population(self.features)
 
     @cached_property
     def measurable(self) -> DataFrame:
-        return cl.measurable_customers(self.wallet.features, self.population)
+        return cl.measurable_customers(self.features, self.population)
 
     @cached_property
     def logged(self) -> DataFrame:
@@ -41,7 +46,7 @@ class SegmentationRun:
 
     @cached_property
     def matrix(self) -> DataFrame:
-        return cl.clustering_matrix(self.measurable, self.config).persist(StorageLevel.MEMORY_AND_DISK)
+        return cut_lineage(cl.clustering_matrix(self.measurable, self.config))
 
     def winsor_bounds_approx(self) -> DataFrame:
         return cl.winsor_bounds_approx(self.logged, cl.CLUSTER_FEATURES, self.config.clip_lower, self.config.clip_upper)
@@ -73,11 +78,11 @@ class SegmentationRun:
     def clusters(self) -> DataFrame:
         """customer_id -> cluster_id of the chosen clustering, renumbered by mean monetary."""
         labelled = self.labelled(self.selected_k).select("customer_id", "cluster_id")
-        return seg.renumber_by_monetary(labelled, self.wallet.features).persist(StorageLevel.MEMORY_AND_DISK)
+        return seg.renumber_by_monetary(labelled, self.features).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return seg.cluster_profiles(self.wallet.features, self.clusters)
+        return seg.cluster_profiles(self.features, self.clusters)
 
     @cached_property
     def names(self) -> DataFrame:
@@ -89,7 +94,7 @@ class SegmentationRun:
         return seg.assign_segments(self.population, self.clusters, self.names)
 
     def segment_profiles(self) -> DataFrame:
-        return seg.segment_profiles(self.wallet.features, self.assignments)
+        return seg.segment_profiles(self.features, self.assignments)
 
     def segment_strategy(self) -> DataFrame:
         playbook = self.wallet.tables.segment_playbook

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -21,7 +22,9 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_local_session(app_name: str = "walletlens", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def build_local_session(
+    app_name: str = "walletlens", cores: str = "*", shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
     """A local session for development and tests (no web UI).
 
     Python workers of a local session inherit this process's environment, so
@@ -37,6 +40,8 @@ def build_local_session(app_name: str = "walletlens", cores: str = "*", shuffle_
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
+        .config("spark.sql.maxPlanStringLength", str(1 << 20))
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
@@ -56,9 +61,24 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder. A cluster must name a shared one in
+    ``spark.checkpoint.dir``; only a local-mode session, whose executors share
+    this machine's disk, gets a fresh folder of its own when none is set."""
     found = checkpoint_dir(spark)
-    if not found:
-        raise RuntimeError(
-            "this step cuts lineage with checkpoint(); set spark.checkpoint.dir to a shared folder"
-        )
-    return found
+    if found:
+        return found
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="walletlens-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir()
+    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the checkpoint folder and return a frame reading it.
+
+    Used at customer-level boundaries reused by many later steps: it keeps
+    query plans small and lets a lost executor's work be re-read rather than
+    recomputed from the raw transactions.
+    """
+    require_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
