@@ -319,3 +319,11 @@ def share_bounds_audit(lifetime: DataFrame, half: DataFrame, monthly: DataFrame,
         .unionByName(grain(monthly, "month", "sow_month"))
         .unionByName(grain(quarterly, "quarter", "sow_quarter"))
     )
+
+
+def approx_active_customers_monthly(eligible: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """Approximate distinct active cardholders per month (HyperLogLog++ sketches,
+    merged map-side), for feeds too large for exact distinct counts."""
+    return eligible.groupBy(F.trunc("transaction_date", "month").alias("month_start")).agg(
+        F.approx_count_distinct("customer_id", relative_error).alias("active_customers_approx")
+    )

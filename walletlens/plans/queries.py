@@ -251,3 +251,9 @@ def driver_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _risk(spark, data_dir).model_metrics()
+
+
+def approx_active_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    from walletlens.operators.wallet import approx_active_customers_monthly as approx
+
+    return approx(_run(spark, data_dir).eligible_full)
