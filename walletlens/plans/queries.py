@@ -257,3 +257,54 @@ def approx_active_customers_monthly(spark: SparkSession, data_dir: str) -> DataF
     from walletlens.operators.wallet import approx_active_customers_monthly as approx
 
     return approx(_run(spark, data_dir).eligible_full)
+
+
+# --------------------------------------------------------------------- jobs
+
+
+def wallet_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from walletlens.plans import jobs
+
+    return jobs.wallet_share_job(spark, data_dir, jobs.default_output_root(spark))
+
+
+def segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from walletlens.plans import jobs
+
+    return jobs.segmentation_job(spark, data_dir, jobs.default_output_root(spark))
+
+
+def decline_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from walletlens.plans import jobs
+
+    return jobs.decline_risk_job(spark, data_dir, jobs.default_output_root(spark))
+
+
+def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    from walletlens.plans import jobs
+
+    return jobs.full_run(spark, data_dir, jobs.default_output_root(spark))
+
+
+def segment_and_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    from walletlens.plans import jobs
+    from walletlens.plans.risk import RiskRun
+    from walletlens.plans.segmentation import SegmentationRun
+
+    run = _run(spark, data_dir)
+    risk = RiskRun(run)
+    return jobs.segment_and_risk(SegmentationRun(run).assignments, risk.risk_scores, risk.top_drivers())
+
+
+def export_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    from walletlens.plans import jobs
+
+    root = jobs.default_output_root(spark)
+    jobs.wallet_share_job(spark, data_dir, root)
+    return jobs.export_results(spark, root, root + "-csv")
+
+
+def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from walletlens.plans import jobs
+
+    return jobs.run_audit(spark, data_dir)

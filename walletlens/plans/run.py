@@ -41,6 +41,11 @@ class WalletShareRun:
         self._persisted.append(df)
         return df
 
+    def adopt(self, name: str, frame: DataFrame) -> None:
+        """Use ``frame`` (for example a table just written and read back) as
+        this run's ``name`` step, so later steps read it instead of recomputing."""
+        self.__dict__[name] = frame
+
     def release(self) -> None:
         """Drop every frame this run persisted."""
         for df in self._persisted:

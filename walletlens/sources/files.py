@@ -12,10 +12,21 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION_PREFIX = "v="
 
+# Header CSV that keeps text exactly: no trimming, dates as yyyy-MM-dd,
+# timestamps to the microsecond with their offset.
+_CSV_OPTIONS = {
+    "header": "true",
+    "dateFormat": "yyyy-MM-dd",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def new_version_token() -> str:
     """A sortable, unique version name: UTC time first, then a random suffix."""
@@ -53,9 +64,7 @@ def write_table(df: DataFrame, root: str, name: str, fmt: str = "parquet", versi
     path = table_path(root, name, version or new_version_token())
     writer = df.write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).option("dateFormat", "yyyy-MM-dd").option(
-            "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-        ).csv(path)
+        writer.options(**_CSV_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)
     return path
@@ -66,14 +75,21 @@ def write_csv_table(df: DataFrame, root: str, name: str, version: str | None = N
     return write_table(df, root, name, fmt="csv", version=version)
 
 
+# Quoted empty fields are read through this marker so that an empty text
+# ("") stays distinct from a null (an empty, unquoted field).
+_EMPTY_MARK = "\u001e"
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a header CSV folder written by :func:`write_csv_table` with its schema."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .csv(path)
+    raw = spark.read.schema(schema).options(**_CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
     )
 
 
