@@ -58,6 +58,27 @@ def rows_of_duckdb(con, sql: str, digits: int):
     return columns, [tuple(_norm(v, digits) for v in row) for row in result.fetchall()]
 
 
+def _close(a, b, tol: float = 1e-9) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_close(missing: list, extra: list) -> tuple[list, list]:
+    """Drop (missing, extra) pairs that differ only by float rounding."""
+    left = []
+    pool = list(extra)
+    for row in missing:
+        match = next((i for i, other in enumerate(pool) if _close(row, other)), None)
+        if match is None:
+            left.append(row)
+        else:
+            pool.pop(match)
+    return left, pool
+
+
 def compare(spark_df, con, sql: str, digits: int = 9) -> list[str]:
     """Differences between a Spark frame and reference SQL; empty when they agree."""
     ref_columns, ref_rows = rows_of_duckdb(con, sql, digits)
@@ -72,8 +93,10 @@ def compare(spark_df, con, sql: str, digits: int = 9) -> list[str]:
     got = Counter(rows_of_spark(spark_df, common, digits))
     want = Counter(ref_rows)
     if got != want:
-        missing = list((want - got).elements())[:5]
-        extra = list((got - want).elements())[:5]
+        missing, extra = _pair_close(list((want - got).elements()), list((got - want).elements()))
+        if not missing and not extra:
+            return problems
+        missing, extra = missing[:5], extra[:5]
         problems.append(
             f"rows differ: spark={sum(got.values())} reference={sum(want.values())}; "
             f"missing {missing}; unexpected {extra}"
