@@ -85,12 +85,27 @@ def check_unique_ids(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _row_hashes() -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of a whole raw row."""
+    cols = [F.col(c) for c in TRANSACTION_COLUMNS]
+    return F.xxhash64(F.lit("row-a"), *cols), F.xxhash64(F.lit("row-b"), *cols)
+
+
 def conflicting_ids(transactions: DataFrame, config: WalletConfig) -> DataFrame:
-    """Ids carried by two or more *different* rows, ready to join (broadcast when small)."""
-    conflicts = (
-        id_versions(transactions)
-        .where(F.col("distinct_rows") > 1)
-        .select("transaction_id", F.lit(True).alias("has_conflict"))
+    """Ids carried by two or more *different* rows, ready to join (broadcast when small).
+
+    An id conflicts when its rows do not all share one row fingerprint. The
+    fingerprint is two independent 64-bit hashes, and min/max per id combine
+    map-side, so the shuffle carries one narrow row per id and task however
+    many copies a row has. Two different rows of one id are missed only if
+    both 64-bit hashes collide.
+    """
+    h1, h2 = _row_hashes()
+    per_id = transactions.groupBy("transaction_id").agg(
+        F.min(h1).alias("_lo1"), F.max(h1).alias("_hi1"), F.min(h2).alias("_lo2"), F.max(h2).alias("_hi2")
+    )
+    conflicts = per_id.where((F.col("_lo1") != F.col("_hi1")) | (F.col("_lo2") != F.col("_hi2"))).select(
+        "transaction_id", F.lit(True).alias("has_conflict")
     )
     return bounded_broadcast(conflicts, config.max_broadcast_rows)
 
