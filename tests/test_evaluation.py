@@ -77,3 +77,14 @@ def test_lift_needs_a_positive(spark):
     df = spark.createDataFrame([(1, 0, 0.5), (2, 0, 0.4)], "customer_id long, label int, score double")
     with pytest.raises(ValueError):
         ev.require_a_positive(df)
+
+
+def test_text_targets(spark):
+    from walletlens.operators.reports import binarize_target
+
+    df = spark.createDataFrame([(" Declining ",), ("stable",), ("YES",), (None,)], "t string")
+    got = [r[0] for r in df.select(binarize_target(df["t"], True, True)).collect()]
+    assert got == [1, 0, 1, 0]
+    numbers = spark.createDataFrame([("1",), ("0",), ("x",), (None,)], "t string")
+    got = [r[0] for r in numbers.select(binarize_target(numbers["t"], True, False)).collect()]
+    assert got == [1, 0, 0, 0]

@@ -344,3 +344,10 @@ def customer_status(customers: DataFrame) -> DataFrame:
 
 def clean_customers(status: DataFrame) -> DataFrame:
     return status.where(F.col("status") == F.lit("clean")).select(*CUSTOMER_COLUMNS)
+
+
+def check_row_count(df: DataFrame, expected: int) -> DataFrame:
+    """One row (rows, expected_rows, matches): whether a table has the expected size."""
+    return df.agg(F.count(F.lit(1)).alias("rows")).select(
+        "rows", F.lit(expected).cast("bigint").alias("expected_rows"), (F.col("rows") == F.lit(expected)).alias("matches")
+    )

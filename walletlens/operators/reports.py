@@ -63,11 +63,15 @@ def resolve(df: DataFrame, canonical: str) -> str | None:
     return None
 
 
-def binarize_target(col: Column, is_text: bool) -> Column:
-    """Text: positive when trimmed lower-case text is a positive spelling.
+def binarize_target(col: Column, is_text: bool, any_positive_word: bool = True) -> Column:
+    """Text: positive when trimmed lower-case text is a positive spelling; when
+    no row uses one, the text is read as a number (0 when it is not one).
     Numbers: null is 0, otherwise truncated to an integer."""
+    number = F.coalesce(col.cast("string").try_cast("double"), F.lit(0.0)).cast("int")
+    if is_text and any_positive_word:
+        return F.coalesce(F.lower(F.trim(col)).isin(*POSITIVE_TARGETS), F.lit(False)).cast("int")
     if is_text:
-        return F.lower(F.trim(col)).isin(*POSITIVE_TARGETS).cast("int")
+        return number
     return F.coalesce(col.cast("double"), F.lit(0.0)).cast("int")
 
 
@@ -92,11 +96,15 @@ def report_base_table(features: DataFrame, segment_risk: DataFrame) -> DataFrame
     ).select("customer_id", "_s.*")
     base = features.join(first, "customer_id", "left")
     target_col = resolve(features, "target")
-    target = (
-        binarize_target(F.col(target_col), dict(features.dtypes)[target_col] == "string")
-        if target_col
-        else F.lit(0)
-    )
+    if target_col:
+        is_text = dict(features.dtypes)[target_col] == "string"
+        any_word = (
+            is_text
+            and features.where(F.lower(F.trim(F.col(target_col))).isin(*POSITIVE_TARGETS)).limit(1).count() > 0
+        )
+        target = binarize_target(F.col(target_col), is_text, any_word)
+    else:
+        target = F.lit(0)
     return base.withColumns(
         {
             "share_of_wallet": F.col(resolve(features, "share_of_wallet")).cast("double"),

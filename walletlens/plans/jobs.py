@@ -112,9 +112,12 @@ def _from_csv(df: DataFrame, schema) -> DataFrame:
 # ---------------------------------------------------------------- wallet share
 
 
-def run_wallet_share(run: WalletShareRun, writer: TableWriter) -> DataFrame:
-    """Validate, match, measure and build features; write the ten wallet-share tables."""
-    from walletlens.operators import prepare
+def run_wallet_share(run: WalletShareRun, writer: TableWriter, expected_customers: int | None = None) -> DataFrame:
+    """Validate, match, measure and build features; write the ten wallet-share tables.
+
+    ``expected_customers``, when given, must equal the feature table's size.
+    """
+    from walletlens.operators import quality
 
     valid = writer.put("valid_transactions", run.valid)
     writer.put("quarantine_transactions", run.quarantine)
@@ -135,18 +138,25 @@ def run_wallet_share(run: WalletShareRun, writer: TableWriter) -> DataFrame:
     features = writer.put("customer_features", run.features)
     if feat.check_reconciliation(features, lifetime).limit(1).count():
         raise RuntimeError("monetary value does not reconcile with lifetime spend")
+    if expected_customers is not None and not quality.check_row_count(features, expected_customers).first()["matches"]:
+        raise RuntimeError(f"the feature table does not have {expected_customers} rows")
     writer.put("join_drop_counts", run.join_drop_counts())
     run.adopt("features", features)
     return features
 
 
 def wallet_share_job(
-    spark: SparkSession, raw_dir: str, output_root: str, config: WalletConfig | None = None, fmt: str = "parquet"
+    spark: SparkSession,
+    raw_dir: str,
+    output_root: str,
+    config: WalletConfig | None = None,
+    fmt: str = "parquet",
+    expected_customers: int | None = None,
 ) -> DataFrame:
     """Raw tables to the ten wallet-share tables; returns (table_name, rows)."""
     run = WalletShareRun(spark, read_raw_tables(spark, raw_dir), config)
     writer = TableWriter(spark, output_root, fmt)
-    run_wallet_share(run, writer)
+    run_wallet_share(run, writer, expected_customers)
     result = writer.counts(WALLET_TABLES)
     run.release()
     return result
