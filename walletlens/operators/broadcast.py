@@ -18,6 +18,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= max_rows else df
 
 
+def checked_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
+    """Persist ``df`` and report whether it has at most ``max_rows`` rows."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df, df.limit(max_rows + 1).count() <= max_rows
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a small lookup to the driver, refusing one larger than ``max_rows``."""
     rows = df.limit(max_rows + 1).collect()

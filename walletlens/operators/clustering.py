@@ -23,7 +23,6 @@ import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from walletlens.config import WalletConfig
 from walletlens.operators.broadcast import collect_bounded

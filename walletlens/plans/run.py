@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from walletlens.config import WalletConfig
 from walletlens.operators import features as feat
 from walletlens.operators import prepare, quality, wallet
-from walletlens.operators.broadcast import bounded_broadcast, collect_bounded
+from walletlens.operators.broadcast import checked_small, collect_bounded
 from walletlens.sources.tables import RawTables, read_raw_tables
 
 
@@ -54,35 +54,44 @@ class WalletShareRun:
 
     # ------------------------------------------------------------- lookups
 
+    @cached_property
+    def _lookups(self):
+        """Both lookups, persisted and counted once against the broadcast bound."""
+        limit = self.config.max_broadcast_rows
+        categories = self.tables.category_codes.select("category_code", "category")
+        payments = self.tables.payment_codes.select("payment_code", "payment_method")
+        return checked_small(categories, limit), checked_small(payments, limit)
+
+    @staticmethod
+    def _hinted(df: DataFrame, small: bool) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     @cached_property
     def payment_methods(self) -> list[str]:
         """Payment method labels in code order; each becomes a payment-mix column."""
-        rows = collect_bounded(
-            self.tables.payment_codes.select("payment_code", "payment_method").orderBy("payment_code"),
-            self.config.max_broadcast_rows,
-            "payment_codes",
-        )
+        payments, _ = self._lookups[1]
+        rows = collect_bounded(payments.orderBy("payment_code"), self.config.max_broadcast_rows, "payment_codes")
         return [r["payment_method"] for r in rows]
 
     @cached_property
     def category_keys(self) -> DataFrame:
-        return quality.lookup_keys(self.tables.category_codes, "category_code", self.config.max_broadcast_rows)
+        categories, small = self._lookups[0]
+        keys = categories.select("category_code").where(F.col("category_code").isNotNull()).distinct()
+        return self._hinted(keys, small)
 
     @cached_property
     def payment_keys(self) -> DataFrame:
-        return quality.lookup_keys(self.tables.payment_codes, "payment_code", self.config.max_broadcast_rows)
+        payments, small = self._lookups[1]
+        keys = payments.select("payment_code").where(F.col("payment_code").isNotNull()).distinct()
+        return self._hinted(keys, small)
 
     @cached_property
     def categories(self) -> DataFrame:
-        return bounded_broadcast(
-            self.tables.category_codes.select("category_code", "category"), self.config.max_broadcast_rows
-        )
+        return self._hinted(*self._lookups[0])
 
     @cached_property
     def payments(self) -> DataFrame:
-        return bounded_broadcast(
-            self.tables.payment_codes.select("payment_code", "payment_method"), self.config.max_broadcast_rows
-        )
+        return self._hinted(*self._lookups[1])
 
     # ---------------------------------------------------------- validation
 
@@ -195,7 +204,7 @@ class WalletShareRun:
 
     @cached_property
     def sow_monthly(self) -> DataFrame:
-        return wallet.sow_monthly(self.month_panel, wallet.monthly_spend(self.eligible_full))
+        return self._keep(wallet.sow_monthly(self.month_panel, wallet.monthly_spend(self.eligible_full)))
 
     @cached_property
     def sow_quarterly(self) -> DataFrame:
