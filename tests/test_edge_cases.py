@@ -110,3 +110,13 @@ def test_grains_reconcile(run):
     for r in joined:
         assert (r["m"] or 0) == r["lifetime_total_spend"]
         assert (r["q"] or 0) == r["lifetime_total_spend"]
+
+
+def test_hot_customer_split_gives_the_same_match(spark):
+    from walletlens.config import WalletConfig
+
+    plain = WalletShareRun(spark, raw_tables(spark, TRANSACTIONS, CUSTOMERS), WalletConfig(hot_key_share=1.0))
+    split = WalletShareRun(spark, raw_tables(spark, TRANSACTIONS, CUSTOMERS), WalletConfig(hot_key_share=0.1))
+    assert plain.hot_customers == [] and sorted(split.hot_customers) == [1, 2, 5, 6, 7, 8, 10]
+    a, b = plain.enriched, split.enriched
+    assert a.count() == 16 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

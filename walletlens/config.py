@@ -41,5 +41,8 @@ class WalletConfig:
     heatmap_features: int = 16
     # Largest lookup, conflict-id or centroid table that is ever broadcast.
     max_broadcast_rows: int = 1_000_000
+    # A customer holding at least this share of all rows is joined apart, by
+    # broadcast; at most 1 / share customers can qualify.
+    hot_key_share: float = 0.01
     # Number of range buckets used by distributed ranking and running sums.
     rank_buckets: int = 64

@@ -59,19 +59,53 @@ class StudyBounds:
         )
 
 
+def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
+    """Keys carried by at least ``min_share`` of the rows (never more than 1 / min_share keys).
+
+    The per-key counts are a partial aggregate, so a hot key costs one row per
+    task in the shuffle.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = df.count()
+    if total == 0:
+        return []
+    cap = int(1 / min_share) + 1
+    rows = counts.where(F.col("n") >= F.lit(min_share * total)).limit(cap).collect()
+    return [r[key] for r in rows]
+
+
+def match_cardholders(valid: DataFrame, cards: DataFrame, hot: list) -> DataFrame:
+    """Inner join of rows with cardholders on ``customer_id``, hot customers apart.
+
+    Rows of the few hot customers meet their card rows by broadcast (one card
+    row per hot customer); all other rows use a shuffle join, where adaptive
+    skew-join splitting still covers moderately heavy customers.
+    """
+    if not hot:
+        return valid.join(cards, "customer_id", "inner")
+    is_hot = F.col("customer_id").isin(hot)
+    hot_part = valid.where(is_hot).join(F.broadcast(cards.where(is_hot)), "customer_id", "inner")
+    rest = valid.where(~is_hot).join(cards.where(~is_hot), "customer_id", "inner")
+    return hot_part.unionByName(rest)
+
+
 def enrich_transactions(
-    valid: DataFrame, cardholders: DataFrame, categories: DataFrame, payments: DataFrame, focal_method: str
+    valid: DataFrame,
+    cardholders: DataFrame,
+    categories: DataFrame,
+    payments: DataFrame,
+    focal_method: str,
+    hot_customers: list | None = None,
 ) -> DataFrame:
     """Valid rows of known cardholders with labels, the focal flag and card dates.
 
-    The cardholder join is a shuffle join on ``customer_id``; a hot account is
-    split by adaptive skew-join handling. The two lookups arrive size-checked
-    (see :func:`walletlens.operators.broadcast.bounded_broadcast`). The codes
-    are kept for the portfolio-by-category view.
+    The two lookups arrive size-checked (see
+    :func:`walletlens.operators.broadcast.checked_small`). The codes are kept
+    for the portfolio-by-category view.
     """
     cards = cardholders.select("customer_id", "credit_card_open_date", "credit_card_closed_date")
     return (
-        valid.join(cards, "customer_id", "inner")
+        match_cardholders(valid, cards, list(hot_customers or []))
         .join(categories.select("category_code", "category"), "category_code", "left")
         .join(payments.select("payment_code", "payment_method"), "payment_code", "left")
         .withColumn("is_focal", F.coalesce(F.col("payment_method") == F.lit(focal_method), F.lit(False)))

@@ -123,12 +123,22 @@ class WalletShareRun:
 
     # ------------------------------------------------------------ matching
 
+    @cached_property
+    def hot_customers(self) -> list:
+        """Customers holding at least ``hot_key_share`` of the valid rows."""
+        return prepare.hot_keys(self.valid, "customer_id", self.config.hot_key_share)
+
     @cached_property
     def enriched_full(self) -> DataFrame:
         """Matched rows, with the lookup codes kept for portfolio views."""
         return self._keep(
             prepare.enrich_transactions(
-                self.valid, self.cardholders, self.categories, self.payments, self.config.focal_payment_method
+                self.valid,
+                self.cardholders,
+                self.categories,
+                self.payments,
+                self.config.focal_payment_method,
+                self.hot_customers,
             )
         )
 
