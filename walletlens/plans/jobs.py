@@ -168,6 +168,11 @@ def wallet_share_job(
 def run_segmentation(seg: SegmentationRun, writer: TableWriter) -> DataFrame:
     assignments = writer.put("segment_assignments", seg.assignments)
     writer.put("k_evaluation", seg.k_evaluation)
+    every_k = None
+    for k in sorted(seg.sweep.fits):
+        part = seg.labelled(k).select("customer_id", F.lit(k).alias("k"), F.col("cluster_id").alias("fitted_cluster"))
+        every_k = part if every_k is None else every_k.unionByName(part)
+    writer.put("kmeans_assignments", every_k)
     centers = seg.sweep.fits[seg.selected_k].centers
     rows = [(j, i, float(v)) for j, c in enumerate(centers) for i, v in enumerate(c)]
     # The chosen clustering, kept for scoring new customers (k x features rows).
@@ -239,6 +244,21 @@ def segment_and_risk(assignments: DataFrame, scores: DataFrame, drivers: DataFra
     )
 
 
+def check_segment_and_risk(combined: DataFrame, features: DataFrame, labels: DataFrame) -> None:
+    """Every cardholder once; scores in [0, 1]; null scores exactly for unlabelled customers."""
+    per_customer = combined.groupBy("customer_id").count().where(F.col("count") > 1).limit(1).count()
+    if per_customer or combined.count() != features.count():
+        raise RuntimeError("segment-and-risk must hold every cardholder exactly once")
+    flagged = combined.join(labels.select("customer_id", F.lit(True).alias("_labelled")), "customer_id", "left")
+    bad = flagged.where(
+        (F.col("decline_risk_score") < 0)
+        | (F.col("decline_risk_score") > 1)
+        | (F.col("decline_risk_score").isNull() != F.col("_labelled").isNull())
+    )
+    if bad.limit(1).count():
+        raise RuntimeError("risk scores must lie in [0, 1] and be null exactly for unlabelled customers")
+
+
 def full_run(
     spark: SparkSession, raw_dir: str, output_root: str, config: WalletConfig | None = None
 ) -> DataFrame:
@@ -248,8 +268,10 @@ def full_run(
     run_wallet_share(run, writer)
     seg = SegmentationRun(run)
     assignments = run_segmentation(seg, writer)
-    scores, drivers = run_decline_risk(RiskRun(run), writer)
-    writer.put("segment_and_risk", segment_and_risk(assignments, scores, drivers))
+    risk = RiskRun(run)
+    scores, drivers = run_decline_risk(risk, writer)
+    combined = writer.put("segment_and_risk", segment_and_risk(assignments, scores, drivers))
+    check_segment_and_risk(combined, run.features, risk.labels)
     return writer.counts()
 
 
