@@ -336,6 +336,7 @@ def inertia(labelled: DataFrame, columns: list[str], cluster: str = "cluster_id"
 
 def _point_scores(sums: DataFrame, sizes: DataFrame, cluster: str) -> DataFrame:
     """Silhouette of each point from its distance sums to every cluster."""
+    # `sizes` has one row per cluster.
     joined = sums.join(F.broadcast(sizes), "_target")
     own = F.col("_target") == F.col(cluster)
     mean = F.when(own, F.col("_dsum") / F.greatest(F.col("_size") - 1, F.lit(1))).otherwise(

@@ -110,8 +110,9 @@ def rank_rows(
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
         *[F.coalesce(F.sum(f"_s_{name}").over(before), F.lit(0)).alias(f"_off_{name}") for name in sums],
     )
-    # One row per (range, group): at most `ranges` rows per group.
-    ranked = local.join(F.broadcast(offsets), ["_range", *within], "inner").withColumn(
+    # The window output is already hash-partitioned on (range, group), so this
+    # join only moves the small offsets table.
+    ranked = local.join(offsets, ["_range", *within], "inner").withColumn(
         "rank", (F.col("_off_n") + F.col("_local_rank")).cast("bigint")
     )
     for name in sums:

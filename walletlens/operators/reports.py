@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from walletlens.operators.broadcast import checked_small
 from walletlens.operators.clustering import standardize
 from walletlens.operators.ranking import group_quantiles
 
@@ -144,8 +145,8 @@ def _box_from_quartiles(rows: DataFrame, quartiles: DataFrame) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     low = F.col("q1") - F.lit(1.5) * iqr
     high = F.col("q3") + F.lit(1.5) * iqr
-    # One quartile row per segment.
-    joined = rows.join(F.broadcast(quartiles), "segment_name")
+    quartiles, small = checked_small(quartiles, 100_000)
+    joined = rows.join(F.broadcast(quartiles) if small else quartiles, "segment_name")
     stats = joined.groupBy("segment_name", "q1", "median", "q3").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min(F.when(F.col("v") >= low, F.col("v"))).alias("whisker_low"),
