@@ -24,6 +24,8 @@ ALIASES = {
     "target": ["Is_Target_Platinum", "Is_Target", "target", "trend_status"],
     "score": ["Pred_Prob_Platinum", "decline_risk_score", "score", "Predicted_Probability"],
     "sow_delta": ["SoW_Delta", "sow_delta", "SoW_H2_minus_H1", "sow_h2_minus_h1"],
+    "pca_dim1": ["PCA_Dim1", "pca_dim1", "PC1", "PCA1"],
+    "pca_dim2": ["PCA_Dim2", "pca_dim2", "PC2", "PCA2"],
 }
 REQUIRED = ("segment_name", "cluster_id", "share_of_wallet", "target", "score")
 
@@ -96,6 +98,9 @@ def report_base_table(features: DataFrame, segment_risk: DataFrame) -> DataFrame
         F.min_by(F.struct("segment_name", "cluster_id", "score"), F.col("_order")).alias("_s")
     ).select("customer_id", "_s.*")
     base = features.join(first, "customer_id", "left")
+    for canonical in ("share_of_wallet", "target"):
+        if resolve(features, canonical) is None:
+            raise ValueError(f"feature table lacks a column for {canonical}: one of {ALIASES[canonical]}")
     target_col = resolve(features, "target")
     if target_col:
         is_text = dict(features.dtypes)[target_col] == "string"
@@ -106,13 +111,17 @@ def report_base_table(features: DataFrame, segment_risk: DataFrame) -> DataFrame
         target = binarize_target(F.col(target_col), is_text, any_word)
     else:
         target = F.lit(0)
-    return base.withColumns(
-        {
-            "share_of_wallet": F.col(resolve(features, "share_of_wallet")).cast("double"),
-            "sow_delta": F.col(resolve(features, "sow_delta")).cast("double"),
-            "target": target.cast("int"),
-        }
-    )
+    delta_col = resolve(features, "sow_delta")
+    extra = {
+        "share_of_wallet": F.col(resolve(features, "share_of_wallet")).cast("double"),
+        "sow_delta": F.col(delta_col).cast("double") if delta_col else F.lit(None).cast("double"),
+        "target": target.cast("int"),
+    }
+    for dim in ("pca_dim1", "pca_dim2"):
+        found = resolve(features, dim)
+        if found and found != dim:
+            extra[dim] = F.col(found).cast("double")
+    return base.withColumns(extra)
 
 
 def report_columns(base: DataFrame) -> DataFrame:
@@ -167,8 +176,16 @@ def segment_delta(base: DataFrame) -> DataFrame:
     return out.withColumn("is_non_negative", F.col("mean_delta") >= 0).orderBy("mean_delta", "segment_name")
 
 
-def centroid_matrix(base: DataFrame, features: list[str] = REPORT_FEATURES) -> DataFrame:
-    """Per cluster, the mean z-score (over all cardholders) of each feature."""
+def centroid_matrix(
+    base: DataFrame, features: list[str] = REPORT_FEATURES, supplied: DataFrame | None = None
+) -> DataFrame:
+    """Per cluster, the mean z-score (over all cardholders) of each feature.
+
+    A centroid table supplied by the caller (cluster_id, feature, centroid_z)
+    is used as it is.
+    """
+    if supplied is not None:
+        return supplied.select(F.col("cluster_id").cast("int"), "feature", F.col("centroid_z").cast("double"))
     cast = base.select("customer_id", "cluster_id", *[F.col(c).cast("double").alias(c) for c in features])
     z = standardize(cast, features, keep=["customer_id", "cluster_id"])
     means = z.where(F.col("cluster_id").isNotNull()).groupBy("cluster_id").agg(*[F.avg(c).alias(c) for c in features])
@@ -189,6 +206,8 @@ def top_spread_features(centroids: DataFrame, top: int = 16) -> DataFrame:
 def pca_projection(base: DataFrame, features: list[str] = REPORT_FEATURES, components: int = 2) -> DataFrame:
     """Coordinates on the leading principal components of the standardized features.
 
+    Coordinates already present in the base table are used as they are.
+
     Nulls and infinities become 0 before standardizing. The components are
     fitted with MLlib (the covariance is a d x d aggregate); each is signed so
     that its largest absolute loading is positive, and the projection is a
@@ -196,6 +215,8 @@ def pca_projection(base: DataFrame, features: list[str] = REPORT_FEATURES, compo
     """
     from pyspark.ml.feature import PCA, VectorAssembler
 
+    if components == 2 and {"pca_dim1", "pca_dim2"} <= set(base.columns):
+        return base.select("customer_id", F.col("pca_dim1").cast("double"), F.col("pca_dim2").cast("double"))
     clean = base.select(
         "customer_id",
         *[
