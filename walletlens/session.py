@@ -17,11 +17,32 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
 
+def cluster_conf(input_bytes: int, cores: int) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of raw transactions.
+
+    Shuffles start with about one partition per 256 MB of input (at least two
+    per core) and adaptive execution coalesces the small ones; scan splits are
+    256 MB; streaming state lives in RocksDB so that the per-id state of a
+    long-running stream does not sit on the JVM heap.
+    """
+    partitions = max(2 * cores, input_bytes // (256 << 20))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
+
+
 def build_local_session(
     app_name: str = "walletlens", cores: str = "*", shuffle_partitions: int = 8, driver_memory: str = "8g"
 ) -> SparkSession:
