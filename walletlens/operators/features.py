@@ -192,3 +192,33 @@ def route_population(features: DataFrame) -> DataFrame:
         .when(~F.col("has_measurable_sow"), F.lit("Return-Heavy/Anomalous"))
     )
     return features.select("customer_id", population.alias("segment_population"), rule.alias("rule_segment"))
+
+
+def category_sow_by_trend(eligible: DataFrame, features: DataFrame, category_codes: DataFrame) -> DataFrame:
+    """Focal-card share of eligible spend per trend group and merchant category.
+
+    Shows where customers whose share declined spend their money, next to the
+    stable and improving ones. Spend is summed per customer and category first
+    (map-side), so the join to the trend labels sees one row per pair.
+    """
+    net = F.col("net_amount")
+    per_pair = eligible.groupBy("customer_id", "category_code").agg(
+        F.sum(net).alias("_total"),
+        F.sum(F.when(F.col("is_focal"), net).otherwise(F.lit(0).cast("decimal(18,2)"))).alias("_abc"),
+    )
+    labelled = per_pair.join(features.select("customer_id", "trend_status"), "customer_id", "inner")
+    sums = labelled.groupBy("trend_status", "category_code").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("_total").cast(MONEY_SUM).alias("total_spend"),
+        F.sum("_abc").cast(MONEY_SUM).alias("abc_spend"),
+    )
+    named = sums.join(category_codes.select("category_code", "category"), "category_code", "left")
+    return named.select(
+        "trend_status",
+        "category_code",
+        "category",
+        "customers",
+        "total_spend",
+        "abc_spend",
+        guarded_share(F.col("abc_spend"), F.col("total_spend")).alias("sow"),
+    )

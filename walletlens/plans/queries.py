@@ -308,3 +308,8 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     from walletlens.plans import jobs
 
     return jobs.run_audit(spark, data_dir)
+
+
+def category_sow_by_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _run(spark, data_dir)
+    return feat.category_sow_by_trend(run.eligible_full, run.features, run.tables.category_codes)
