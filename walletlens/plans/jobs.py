@@ -128,8 +128,7 @@ def run_wallet_share(run: WalletShareRun, writer: TableWriter, expected_customer
     for block in (cards, run.activity):
         if feat.check_join_cardinality(block).limit(1).count():
             raise RuntimeError("a customer block carries a customer more than once")
-    eligible = writer.put("eligible_transactions", run.eligible)
-    run.adopt("eligible_full", eligible)
+    run.adopt("eligible", writer.put("eligible_transactions", run.eligible))
     lifetime = writer.put("sow_lifetime", run.sow_lifetime)
     writer.put("sow_half_window", run.sow_half_window)
     monthly = writer.put("sow_monthly", run.sow_monthly)
