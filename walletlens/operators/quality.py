@@ -351,3 +351,31 @@ def check_row_count(df: DataFrame, expected: int) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows")).select(
         "rows", F.lit(expected).cast("bigint").alias("expected_rows"), (F.col("rows") == F.lit(expected)).alias("matches")
     )
+
+
+def quarantine_customers(customers: DataFrame) -> DataFrame:
+    """Raw customer rows whose id is quarantined, with sorted reasons:
+    ``conflicting_rows`` (the id carries different rows), ``bad_open_date`` and
+    ``bad_close_date`` (non-blank text that is not a real yyyy-M-d date)."""
+    versions = (
+        customers.groupBy(*CUSTOMER_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("_versions"))
+    )
+    open_text = F.col("credit_card_open_date")
+    close_text = F.col("credit_card_closed_date")
+    reasons = F.array_sort(
+        F.filter(
+            F.array(
+                F.when(F.col("_versions") > 1, F.lit("conflicting_rows")),
+                F.when(~is_blank(open_text) & parse_iso_date(open_text).isNull(), F.lit("bad_open_date")),
+                F.when(~is_blank(close_text) & parse_iso_date(close_text).isNull(), F.lit("bad_close_date")),
+            ),
+            lambda r: r.isNotNull(),
+        )
+    )
+    flagged = customers.join(versions, "customer_id", "left").withColumn("reasons", reasons)
+    # Every row of a quarantined id goes to quarantine, with its own reasons.
+    bad_ids = flagged.where(F.size("reasons") > 0).select("customer_id").distinct()
+    return flagged.join(bad_ids, "customer_id", "left_semi").select(*CUSTOMER_COLUMNS, "reasons")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from walletlens.config import WalletConfig
 from walletlens.operators import evaluation as ev
 from walletlens.operators import features as feat
+from walletlens.operators import quality
 from walletlens.operators import reports as rp
 from walletlens.plans.risk import RiskRun
 from walletlens.plans.run import WalletShareRun
@@ -113,15 +114,16 @@ def _from_csv(df: DataFrame, schema) -> DataFrame:
 
 
 def run_wallet_share(run: WalletShareRun, writer: TableWriter, expected_customers: int | None = None) -> DataFrame:
-    """Validate, match, measure and build features; write the ten wallet-share tables.
+    """Validate, match, measure and build features; write the ten wallet-share
+    tables and the customer quarantine.
 
     ``expected_customers``, when given, must equal the feature table's size.
     """
-    from walletlens.operators import quality
 
     valid = writer.put("valid_transactions", run.valid)
     writer.put("quarantine_transactions", run.quarantine)
     cards = writer.put("clean_customers", run.cardholders)
+    writer.put("quarantine_customers", quality.quarantine_customers(run.tables.customers))
     run.adopt("valid", valid)
     run.adopt("cardholders", cards)
     # Each cardholder block joins at most one row per customer.

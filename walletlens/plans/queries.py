@@ -70,6 +70,10 @@ def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).quarantine
 
 
+def quarantine_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quarantine_customers(read_raw_tables(spark, data_dir).customers)
+
+
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).cardholders
 
