@@ -63,15 +63,21 @@ def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
     """Keys carried by at least ``min_share`` of the rows (never more than 1 / min_share keys).
 
     The per-key counts are a partial aggregate, so a hot key costs one row per
-    task in the shuffle.
+    task in the shuffle. The largest counts and the total come back in one
+    collect of at most 1 / min_share + 2 rows; both read the same grouped
+    counts, whose shuffle Spark reuses.
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = df.count()
-    if total == 0:
-        return []
     cap = int(1 / min_share) + 1
-    rows = counts.where(F.col("n") >= F.lit(min_share * total)).limit(cap).collect()
-    return [r[key] for r in rows]
+    top = counts.orderBy(F.col("n").desc()).limit(cap).select(F.col(key).alias("k"), "n", F.lit(False).alias("total"))
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select(
+        F.lit(None).cast(dict(df.dtypes)[key]).alias("k"), "n", F.lit(True).alias("total")
+    )
+    rows = top.unionByName(total).collect()
+    all_rows = sum(r["n"] for r in rows if r["total"])
+    if not all_rows:
+        return []
+    return [r["k"] for r in rows if not r["total"] and r["n"] >= min_share * all_rows]
 
 
 def match_cardholders(valid: DataFrame, cards: DataFrame, hot: list) -> DataFrame:
