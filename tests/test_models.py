@@ -113,3 +113,22 @@ def test_pca_matches_numpy(spark):
         if v[np.argmax(np.abs(v))] < 0:
             v = -v
         assert got[f"pca_dim{j + 1}"].to_numpy() == pytest.approx(z @ v, abs=1e-8)
+
+
+def test_cluster_centers_equal_fitted_centres(spark):
+    rng = np.random.default_rng(2)
+    planted = np.array([[0, 0], [8, 0], [0, 8]])
+    rows = [(i, *(planted[i % 3] + rng.normal(scale=0.4, size=2)).tolist()) for i in range(300)]
+    # One row with a missing value, which clustering treats as 0.
+    rows.append((300, None, 0.3))
+    df = spark.createDataFrame(rows, "customer_id long, a double, b double")
+    fit = cl.kmeans_sweep(df, COLS, WalletConfig(), k_values=[3], restarts=4).fits[3]
+    labelled = cl.assign_nearest(df, COLS, fit.centers)
+    out = cl.cluster_centers(df, labelled, COLS).collect()
+    assert len(out) == 3 * len(COLS)
+    sizes = {r["cluster_id"]: r["cluster_rows"] for r in out}
+    assert sum(sizes.values()) == len(rows)
+    got = {(r["cluster_id"], r["feature"]): r["center"] for r in out}
+    for j, c in enumerate(fit.centers):
+        for name, v in zip(COLS, c):
+            assert got[(j, name)] == pytest.approx(float(v), abs=1e-9)

@@ -319,6 +319,23 @@ def assign_nearest(matrix: DataFrame, columns: list[str], centers: np.ndarray, o
     return matrix.withColumn(out, label.cast("int"))
 
 
+def cluster_centers(matrix: DataFrame, clusters: DataFrame, columns: list[str], cluster: str = "cluster_id") -> DataFrame:
+    """Centre of each cluster in the clustering matrix's space, one row per (cluster, feature).
+
+    At k-means' fixed point every centre is the mean of the rows assigned to it,
+    so one partial aggregate over the labelled matrix recovers the centres under
+    the final cluster numbering; new cardholders are scored by nearest centre.
+    """
+    labelled = matrix.join(clusters.select("customer_id", cluster), "customer_id")
+    means = labelled.groupBy(cluster).agg(
+        F.count(F.lit(1)).alias("cluster_rows"),
+        *[F.avg(F.coalesce(F.col(c), F.lit(0.0))).alias(c) for c in columns],
+    )
+    return means.unpivot([cluster, "cluster_rows"], columns, "feature", "center").select(
+        F.col(cluster).cast("int"), "feature", "center", "cluster_rows"
+    )
+
+
 def inertia(labelled: DataFrame, columns: list[str], cluster: str = "cluster_id", group: list[str] | None = None) -> DataFrame:
     """Sum of squared distances to the cluster means, per ``group``."""
     group = list(group or [])

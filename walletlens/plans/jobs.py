@@ -174,13 +174,8 @@ def run_segmentation(seg: SegmentationRun, writer: TableWriter) -> DataFrame:
         part = seg.labelled(k).select("customer_id", F.lit(k).alias("k"), F.col("cluster_id").alias("fitted_cluster"))
         every_k = part if every_k is None else every_k.unionByName(part)
     writer.put("kmeans_assignments", every_k)
-    centers = seg.sweep.fits[seg.selected_k].centers
-    rows = [(j, i, float(v)) for j, c in enumerate(centers) for i, v in enumerate(c)]
-    # The chosen clustering, kept for scoring new customers (k x features rows).
-    writer.put(
-        "cluster_centers",
-        seg.wallet.spark.createDataFrame(rows, "fitted_cluster int, feature_index int, value double"),
-    )
+    # The chosen clustering under the assignments' numbering, kept for scoring new customers.
+    writer.put("cluster_centers", seg.cluster_centers())
     writer.put("segment_profiles", seg.segment_profiles())
     writer.put("segment_strategy", seg.segment_strategy())
     return assignments

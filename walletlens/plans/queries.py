@@ -198,6 +198,10 @@ def k_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _segmentation(spark, data_dir).k_evaluation
 
 
+def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _segmentation(spark, data_dir).cluster_centers()
+
+
 def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _segmentation(spark, data_dir).assignments
 

@@ -80,6 +80,10 @@ class SegmentationRun:
         labelled = self.labelled(self.selected_k).select("customer_id", "cluster_id")
         return seg.renumber_by_monetary(labelled, self.features).persist(StorageLevel.MEMORY_AND_DISK)
 
+    def cluster_centers(self) -> DataFrame:
+        """Centres of the chosen clustering in standardized feature space."""
+        return cl.cluster_centers(self.matrix, self.clusters, cl.CLUSTER_FEATURES)
+
     @cached_property
     def profiles(self) -> DataFrame:
         return seg.cluster_profiles(self.features, self.clusters)
