@@ -65,6 +65,21 @@ def mix64(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def hash_sums(data: bytes | np.ndarray) -> np.ndarray:
+    """Running sums from which ``hash_between`` tells the hash of any part of ``data``."""
+    values = np.frombuffer(data, np.uint8)
+    up, _ = _power_table(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[: len(values)], out=sums[1:])
+    return sums
+
+
+def hash_between(sums: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    """64-bit hashes of the parts at ``starts``; equal parts have equal hashes."""
+    _, down = _power_table(len(sums))
+    return mix64((sums[starts + lengths] - sums[starts]) * down[starts])
+
+
 def word_hashes(texts: Sequence[bytes], breaks: np.ndarray = SPACE, stems: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of ``texts``, in order, and the text each word is in.
 
@@ -76,14 +91,11 @@ def word_hashes(texts: Sequence[bytes], breaks: np.ndarray = SPACE, stems: Seque
     parts[-1] = True
     edge = np.flatnonzero(np.diff(parts, prepend=True))
     starts, ends = edge[0::2], edge[1::2]
-    up, down = _power_table(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
     lengths = ends - starts
     for n in stems:
         starts = np.concatenate([starts, starts[: len(lengths)][lengths > n]])
         ends = np.concatenate([ends, starts[len(ends) :] + n])
-    hashes = mix64((sums[ends] - sums[starts]) * down[starts])
+    hashes = hash_between(hash_sums(data), starts, ends - starts)
     bounds = np.cumsum([len(t) + 1 for t in texts])
     return hashes, np.searchsorted(bounds, starts, side="right")
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlens.llm import html_text, mixing, neighbours, quality, secret_scan, simhash, toxicity, warc
+from walletlens.llm import html_text, mixing, neighbours, packing, quality, repeats, secret_scan, simhash, toxicity, warc
 from walletlens.llm.common import shared_folder
 
 
@@ -72,3 +75,28 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     rows = _table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(rows, rows.where("vec_id % 100 = 0"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages of 100 bytes that stand earlier are cut out."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda s, r: s + r["end"] - r["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
+    """Content of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces in training sequences of 2,048 tokens."""
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), vocabulary_file())
+    length = (F.length("ids") / 4).cast("long").alias("length")
+    return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

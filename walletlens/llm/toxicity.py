@@ -157,3 +157,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": score, "predicted": (score >= threshold).astype("int32")})
 
     return docs.select("doc_id", F.col("text").cast("string")).mapInPandas(scan, "doc_id long, score double, predicted int")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text scores below ``threshold``."""
+    score = F.pandas_udf(lambda texts: pd.Series(model.score(texts)), "double")
+    return docs.where(score("text") < threshold)
