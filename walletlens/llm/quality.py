@@ -60,46 +60,50 @@ def text_counts(docs: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.coalesce(total, F.lit(0)).cast("long")).drop("places")
 
 
-def _buckets(docs: DataFrame, buckets: int) -> DataFrame:
-    """One row per word and per pair of neighbouring words, hashed to a bucket."""
-    words = docs.select("doc_id", _words(F.lower("text")).alias("words"))
+def _buckets(docs: DataFrame, buckets: int, *keep: str) -> DataFrame:
+    """One row per word and per pair of neighbouring words, hashed to a bucket, with the columns in ``keep``."""
+    words = docs.select(*keep, _words(F.lower("text")).alias("words"))
     pair = lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))
     pairs = F.zip_with("words", F.slice("words", F.lit(2), F.greatest(F.size("words"), F.lit(1))), pair)
-    hashes = words.select("doc_id", F.explode(F.concat(F.transform("words", lambda w: F.xxhash64(w)), pairs)).alias("h"))
-    return hashes.where("h is not null").select("doc_id", F.pmod("h", F.lit(buckets)).cast("int").alias("bucket"))
+    hashes = words.select(*keep, F.explode(F.concat(F.transform("words", lambda w: F.xxhash64(w)), pairs)).alias("h"))
+    return hashes.where("h is not null").select(*keep, F.pmod("h", F.lit(buckets)).cast("int").alias("bucket"))
 
 
-def likelihood_ratios(trusted: DataFrame, corpus: DataFrame, buckets: int = 1 << 16, smoothing: float = 1.0) -> DataFrame:
-    """``bucket`` and ``ratio``, the log of its probability among ``trusted`` over that in ``corpus``, at most ``buckets`` rows."""
-    count = lambda docs, name: _buckets(docs, buckets).groupBy("bucket").agg(F.count("*").alias(name))
-    both = count(corpus, "raw").join(count(trusted, "good"), "bucket", "full").fillna(0)
-    both = stored(both, "ngram-counts")
-    sums = both.agg(F.sum("raw").alias("all_raw"), F.sum("good").alias("all_good"))
-    part = lambda n, total: (F.col(n) + smoothing) / (F.col(total) + smoothing * buckets)
-    return both.join(F.broadcast(sums)).select("bucket", F.log(part("good", "all_good") / part("raw", "all_raw")).alias("ratio"))
+def likelihood_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = 1 << 16, smoothing: float = 1.0) -> DataFrame:
+    """``bucket`` and ``ratio``, the log of its probability in the trusted texts over that in all ``docs``, at most ``buckets`` rows.
+
+    ``trusted_ids`` is broadcast, so its size must be bounded. Without trusted
+    texts every ratio is 0.
+    """
+    marked = docs.join(F.broadcast(trusted_ids.select("doc_id", F.lit(1).alias("trusted")).distinct()), "doc_id", "left")
+    counts = _buckets(marked, buckets, "trusted").groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("good"))
+    counts = stored(counts, "ngram-counts")
+    sums = counts.agg(F.sum("raw").alias("all_raw"), F.sum("good").alias("all_good")).first()
+    part = lambda n: (F.col(n) + smoothing) / F.lit(float((sums[f"all_{n}"] or 0) + smoothing * buckets))
+    ratio = F.log(part("good") / part("raw")) if sums["all_good"] else F.lit(0.0)
+    return counts.select("bucket", ratio.alias("ratio"))
 
 
 def mean_ratio(docs: DataFrame, ratios: DataFrame, buckets: int = 1 << 16) -> DataFrame:
     """doc_id and ``score``, the mean ratio of its n-grams, for each document with a word."""
     # The ratios have at most one row per bucket, a fixed bound.
-    scored = _buckets(docs, buckets).join(F.broadcast(ratios), "bucket", "left")
+    scored = _buckets(docs, buckets, "doc_id").join(F.broadcast(ratios), "bucket", "left")
     return scored.groupBy("doc_id").agg(F.avg(F.coalesce("ratio", F.lit(0.0))).alias("score"))
 
 
-def judge_quality(docs: DataFrame, trusted_ids: DataFrame, threshold: float = -0.15) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted_ids: DataFrame, threshold: float = -0.15, max_trusted: int = 50_000) -> DataFrame:
     """The counts, ``base_failed``, ``score`` and ``kept`` of every row of ``docs`` (doc_id, text).
 
-    ``trusted_ids`` (doc_id) names the trusted documents. A text fails the base
-    rules with fewer than 10 words or with more than a fifth of its words in
-    repeated windows; any other is kept if its score reaches ``threshold``.
-    Without trusted documents the base rules alone decide.
+    ``trusted_ids`` (doc_id) names the trusted documents, of which at most
+    ``max_trusted`` are used, chosen by a hash of their id; the other corpus is
+    all of ``docs``. A text fails the base rules with fewer than 10 words or
+    with more than a fifth of its words in repeated windows; any other is kept
+    if its score reaches ``threshold``. Without trusted documents the base
+    rules alone decide.
     """
     docs = docs.select("doc_id", "text")
-    trusted = docs.join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
-    ratios = stored(likelihood_ratios(trusted, docs), "ngram-ratios")
-    scores = mean_ratio(docs, ratios)
-    if trusted.isEmpty():
-        threshold = float("-inf")
+    trusted = trusted_ids.select("doc_id").orderBy(F.xxhash64(F.lit("sample"), "doc_id"), "doc_id").limit(max_trusted)
+    ratios = stored(likelihood_ratios(docs, trusted), "ngram-ratios")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    rows = text_counts(docs).join(scores, "doc_id", "left").withColumn("base_failed", failed)
+    rows = text_counts(docs).join(mean_ratio(docs, ratios), "doc_id", "left").withColumn("base_failed", failed)
     return rows.withColumn("kept", ~F.col("base_failed") & (F.coalesce("score", F.lit(0.0)) >= threshold))
