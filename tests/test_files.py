@@ -55,3 +55,11 @@ def test_raw_tables_read_from_header_csv(spark):
 
     lifetime = WalletShareRun(spark, tables).sow_lifetime.first()
     assert lifetime["lifetime_total_spend"] == Decimal("8.25") and lifetime["sow_lifetime"] == 1.0
+
+
+def test_csv_keeps_line_breaks_quotes_and_backslashes(spark):
+    texts = ["a\nb", 'say "x"', "back\\slash", 'end\\"', "a,b", "", None, '"', "x\n\n"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    path = files.write_csv_table(df, tempfile.mkdtemp(), "texts")
+    back = files.read_csv_table(spark, path, df.schema)
+    assert {tuple(r) for r in back.collect()} == set(enumerate(texts))

@@ -40,6 +40,15 @@ def test_kmeans_recovers_planted_clusters(spark):
         assert means[j] == pytest.approx(tuple(c), abs=1e-9)
 
 
+def test_kmeans_has_no_pass_limit(spark):
+    # Evenly spread points converge slowly.
+    spread = [(i, float(i), 0.0) for i in range(600)]
+    fit = cl.kmeans_sweep(spark.createDataFrame(spread, "customer_id long, a double, b double"), COLS, WalletConfig(), k_values=[6], restarts=3).fits[6]
+    labelled = cl.assign_nearest(spark.createDataFrame(spread, "customer_id long, a double, b double"), COLS, fit.centers)
+    assert math.isfinite(fit.inertia)
+    assert cl.inertia(labelled, COLS).first()["inertia"] == pytest.approx(fit.inertia, rel=1e-9)
+
+
 def test_split_quotas():
     assert risk.test_quotas({1: 11799, 0: 10212}, 0.2) == {1: 2360, 0: 2043}
     assert sum(risk.test_quotas({1: 11799, 0: 10212}, 0.2).values()) == 4403

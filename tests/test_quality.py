@@ -69,3 +69,14 @@ def test_customer_checks(spark):
     assert keys == {("customers", 6): (2, 2), ("customers", 7): (2, 1)}
     dates = {(r["column_name"], r["value"]) for r in quality.check_date_formats(run.tables.transactions, run.tables.customers).collect()}
     assert dates == {("credit_card_open_date", "2021-02-30"), ("credit_card_closed_date", "14/03/2021")}
+
+
+def test_value_moved_between_columns_is_a_conflict(spark):
+    pairs = [
+        (T(7, 1, "01-02-2024", "Return", 5.0, None, 1), T(7, 1, "01-02-2024", "Return", None, 5, 1)),
+        (T(8, 1, "01-02-2024", "Return", 5.0, 1, None, category=2), T(8, 1, "01-02-2024", "Return", 5.0, 1, 2, category=None)),
+        (T(9, 1, "Sale", None, 5.0, 1, 1), T(9, 1, None, "Sale", 5.0, 1, 1)),
+    ]
+    got, _ = reasons_of(spark, GOOD + [row for pair in pairs for row in pair])
+    assert len(got) == 6
+    assert all("duplicate_id" in reasons for _, reasons in got)

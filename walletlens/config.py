@@ -25,7 +25,7 @@ class WalletConfig:
     clip_upper: float = 0.995
     k_values: tuple[int, ...] = (4, 5, 6)
     kmeans_restarts: int = 50
-    kmeans_max_iter: int = 300
+    kmeans_settled_share: float = 0.001
     seed: int = 42
     silhouette_sample_rows: int = 10_000
     test_share: float = 0.2
@@ -44,5 +44,3 @@ class WalletConfig:
     # A customer holding at least this share of all rows is joined apart, by
     # broadcast; at most 1 / share customers can qualify.
     hot_key_share: float = 0.01
-    # Number of range buckets used by distributed ranking and running sums.
-    rank_buckets: int = 64

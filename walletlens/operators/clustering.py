@@ -257,43 +257,75 @@ def _lloyd_pass(vectors: DataFrame, centers: dict[int, np.ndarray], previous: di
     return summed.collect()
 
 
+# Passes during which empty clusters are given new places before they are left empty.
+_RESEED_PASSES = 50
+
+
+def _moved_centers(c: np.ndarray, per: dict[int, tuple], dims: int) -> np.ndarray:
+    """The mean of each cluster's rows. An empty cluster gets a place beside the
+    centre of the most spread-out cluster, whose rows it then shares."""
+    out = np.array([[per[j][f"s{d}"] / per[j]["n"] for d in range(dims)] if j in per else c[j] for j in range(len(c))])
+    widest = sorted(per, key=lambda j: (-per[j]["sse"], j))
+    for turn, j in enumerate(j for j in range(len(c)) if j not in per):
+        wide = widest[turn % len(widest)]
+        spread = math.sqrt(per[wide]["sse"] / per[wide]["n"] / dims)
+        out[j] = out[wide] + spread * np.where(np.arange(dims) % 2 == turn % 2, 0.5, -0.5)
+    return out
+
+
+def _run_starts(
+    vectors: DataFrame, centers: dict[int, np.ndarray], dims: int, settled_share: float
+) -> dict[int, tuple[np.ndarray, float, int]]:
+    """Lloyd passes for all starts at once; centres, inertia and passes of each
+    start when at most ``settled_share`` of its rows change their cluster."""
+    previous: dict[int, np.ndarray] = {}
+    done: dict[int, tuple[np.ndarray, float, int]] = {}
+    passes = 0
+    while centers:
+        passes += 1
+        stats: dict[int, dict[int, tuple]] = {}
+        for r in _lloyd_pass(vectors, centers, previous, dims):
+            stats.setdefault(r["config"], {})[r["cluster"]] = r
+        moved = {}
+        for i, c in centers.items():
+            per = stats.get(i, {})
+            changed, rows = sum(r["changed"] for r in per.values()), sum(r["n"] for r in per.values())
+            # Rows that coincide can leave a cluster empty for good.
+            whole = len(per) == len(c) or passes > _RESEED_PASSES
+            if not per or (i in previous and whole and changed <= settled_share * rows):
+                done[i] = (c, sum(r["sse"] for r in per.values()), passes)
+            else:
+                moved[i] = _moved_centers(c, per, dims)
+        previous = {i: centers[i] for i in moved}
+        centers = moved
+    return done
+
+
 def kmeans_sweep(matrix: DataFrame, columns: list[str], config: WalletConfig, k_values=None, restarts=None) -> KMeansSweep:
-    """Best-of-``restarts`` k-means for each k, run to a fixed point of Lloyd's iteration."""
+    """Best-of-``restarts`` k-means for each k, run to a fixed point of Lloyd's iteration.
+
+    Every start runs until fewer than ``kmeans_settled_share`` of the rows
+    change their cluster; the best start of each k then goes on, for as many
+    passes as it takes, until none does.
+    """
     k_values = list(k_values or config.k_values)
     restarts = restarts or config.kmeans_restarts
     dims = len(columns)
     vectors = _vectors(matrix, columns).persist(StorageLevel.MEMORY_AND_DISK)
     configs = [(k, s) for k in k_values for s in range(restarts)]
     centers = _initial_centers(vectors, configs, config.seed, dims)
-    previous: dict[int, np.ndarray] = {}
     # Starts that could not seed k distinct centres are discarded.
     done: dict[int, tuple[np.ndarray, float, int]] = {
         i: (np.zeros((k, dims)), math.inf, 0) for i, (k, _) in enumerate(configs) if i not in centers
     }
-    iteration = 0
-    while centers and iteration < config.kmeans_max_iter:
-        iteration += 1
-        rows = _lloyd_pass(vectors, centers, previous, dims)
-        stats: dict[int, dict[int, tuple]] = {}
-        for r in rows:
-            stats.setdefault(r["config"], {})[r["cluster"]] = r
-        next_centers = {}
-        for i, c in centers.items():
-            k = c.shape[0]
-            per = stats.get(i, {})
-            if len(per) < k:
-                done[i] = (c, math.inf, iteration)  # an empty cluster: this start is discarded
-                continue
-            changed = sum(per[j]["changed"] for j in range(k))
-            sse = sum(per[j]["sse"] for j in range(k))
-            if i in previous and changed == 0:
-                done[i] = (c, sse, iteration)
-                continue
-            next_centers[i] = np.array([[per[j][f"s{d}"] / per[j]["n"] for d in range(dims)] for j in range(k)])
-        previous = {i: centers[i] for i in next_centers}
-        centers = next_centers
-    for i, c in centers.items():
-        done[i] = (c, math.inf, iteration)
+    settled = _run_starts(vectors, centers, dims, config.kmeans_settled_share)
+    best = {k: min((i for i in settled if configs[i][0] == k), key=lambda i: (settled[i][1], i), default=None) for k in k_values}
+    finals = {i: settled[i][0] for i in best.values() if i is not None}
+    done.update(settled)
+    for i, (c, sse, passes) in _run_starts(vectors, finals, dims, 0.0).items():
+        done[i] = (c, sse, settled[i][2] + passes)
+    # Starts that stopped early compete no longer.
+    done = {i: done[i] if i in finals or configs[i][0] not in {configs[j][0] for j in finals} else (done[i][0], math.inf, done[i][2]) for i in done}
     vectors.unpersist()
     sweep = KMeansSweep()
     for i, (k, s) in enumerate(configs):

@@ -86,8 +86,12 @@ def check_unique_ids(transactions: DataFrame) -> DataFrame:
 
 
 def _row_hashes() -> tuple[Column, Column]:
-    """Two independent 64-bit hashes of a whole raw row."""
-    cols = [F.col(c) for c in TRANSACTION_COLUMNS]
+    """Two independent 64-bit hashes of a whole raw row.
+
+    Hashing skips nulls, so each column's null flag is hashed along with it;
+    otherwise a value moved to a neighbouring empty column would go unseen.
+    """
+    cols = [x for c in TRANSACTION_COLUMNS for x in (F.col(c).isNull(), F.col(c))]
     return F.xxhash64(F.lit("row-a"), *cols), F.xxhash64(F.lit("row-b"), *cols)
 
 

@@ -82,7 +82,8 @@ def report_base_table(features: DataFrame, segment_risk: DataFrame) -> DataFrame
     """One row per cardholder: every feature plus the canonical report columns.
 
     The segment-and-score table must name a segment, a cluster and a score;
-    if it holds a customer twice, its first row (in read order) is used.
+    if it holds a customer twice, its first row (in read order) is used. A score
+    that is no number becomes null, which the evaluation tables leave out.
     """
     missing = [c for c in ("segment_name", "cluster_id", "score") if resolve(segment_risk, c) is None]
     if missing:
@@ -91,7 +92,7 @@ def report_base_table(features: DataFrame, segment_risk: DataFrame) -> DataFrame
         "customer_id",
         F.col(resolve(segment_risk, "segment_name")).alias("segment_name"),
         F.col(resolve(segment_risk, "cluster_id")).cast("int").alias("cluster_id"),
-        F.col(resolve(segment_risk, "score")).cast("double").alias("score"),
+        F.col(resolve(segment_risk, "score")).cast("string").try_cast("double").alias("score"),
         F.monotonically_increasing_id().alias("_order"),
     )
     first = seg.groupBy("customer_id").agg(

@@ -78,7 +78,7 @@ class TableWriter:
                 continue
             reader = self.spark.read
             if self.fmt == "csv":
-                reader = reader.option("header", True)
+                reader = reader.options(**files.CSV_OPTIONS)
             rows.append((name, reader.format(self.fmt).load(path).count()))
         return self.spark.createDataFrame(rows, "table_name string, rows bigint")
 
@@ -255,6 +255,9 @@ def check_segment_and_risk(combined: DataFrame, features: DataFrame, labels: Dat
         raise RuntimeError("risk scores must lie in [0, 1] and be null exactly for unlabelled customers")
 
 
+SUPPORT_TABLES = ("quarantine_customers", "kmeans_assignments", "cluster_centers")
+
+
 def full_run(
     spark: SparkSession, raw_dir: str, output_root: str, config: WalletConfig | None = None
 ) -> DataFrame:
@@ -268,7 +271,8 @@ def full_run(
     scores, drivers = run_decline_risk(risk, writer)
     combined = writer.put("segment_and_risk", segment_and_risk(assignments, scores, drivers))
     check_segment_and_risk(combined, run.features, risk.labels)
-    return writer.counts()
+    # Tables kept for checking and later scoring are written, but are no results.
+    return writer.counts([name for name in writer.paths if name not in SUPPORT_TABLES])
 
 
 # --------------------------------------------------------------------- reports

@@ -17,9 +17,13 @@ from pyspark.sql import types as T
 
 _VERSION_PREFIX = "v="
 
-# Header CSV that keeps text exactly: no trimming, dates as yyyy-MM-dd,
-# timestamps to the microsecond with their offset.
-_CSV_OPTIONS = {
+# Header CSV that keeps text exactly: no trimming, quotes doubled, line breaks
+# inside quotes, dates as yyyy-MM-dd, timestamps to the microsecond with offset.
+CSV_OPTIONS = {
+    "multiLine": "true",
+    "lineSep": "\n",
+    "quote": '"',
+    "escape": '"',
     "header": "true",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -64,7 +68,7 @@ def write_table(df: DataFrame, root: str, name: str, fmt: str = "parquet", versi
     path = table_path(root, name, version or new_version_token())
     writer = df.write.mode("errorifexists")
     if fmt == "csv":
-        writer.options(**_CSV_OPTIONS).csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)
     return path
@@ -82,7 +86,7 @@ _EMPTY_MARK = "\u001e"
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a header CSV folder written by :func:`write_csv_table` with its schema."""
-    raw = spark.read.schema(schema).options(**_CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
+    raw = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
     return raw.select(
         *[
             F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
