@@ -114,15 +114,15 @@ def distinct_words(texts: list[bytes]) -> list[np.ndarray]:
 def _distinct_words(docs: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found: list[np.ndarray] = []
+            found: list[bytes] = []
             for _, run in text_chunks(batch["text"]):
-                found += [x.view(np.int64) for x in distinct_words(run)]
+                found += [x.tobytes() for x in distinct_words(run)]
             yield pd.DataFrame({"toxic": batch["toxic"], "words": found})
 
-    return docs.select("toxic", "text").mapInPandas(scan, "toxic boolean, words array<long>")
+    return docs.select("toxic", "text").mapInPandas(scan, "toxic boolean, words binary")
 
 
-def train(docs: DataFrame, labels: DataFrame, usable: Column, max_examples: int = 4000, prior: float | None = None) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, usable: Column, max_examples: int = 1500, prior: float | None = None) -> ToxicityModel:
     """Fit on ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic), using only rows where ``usable`` holds.
 
     ``usable`` is a condition on doc_id. Confirmed examples are rows labelled
@@ -143,7 +143,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, max_examples: int
     # At most twice max_examples ids are broadcast.
     sample = docs.select("doc_id", "text").join(F.broadcast(positive.unionByName(other)), "doc_id")
     rows = _distinct_words(sample).toPandas()
-    words = [np.asarray(w, np.int64).view(np.uint64) for w in rows["words"]]
+    words = [np.frombuffer(w, np.uint64) for w in rows["words"]]
     sides = {side: [w for w, t in zip(words, rows["toxic"], strict=True) if t == side] for side in (True, False)}
     return fit(sides[True], sides[False], prior)
 
