@@ -79,8 +79,9 @@ def likelihood_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = 1
     counts = _buckets(marked, buckets, "trusted").groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("good"))
     counts = stored(counts, "ngram-counts")
     sums = counts.agg(F.sum("raw").alias("all_raw"), F.sum("good").alias("all_good")).first()
-    part = lambda n: (F.col(n) + smoothing) / F.lit(float((sums[f"all_{n}"] or 0) + smoothing * buckets))
-    ratio = F.log(part("good") / part("raw")) if sums["all_good"] else F.lit(0.0)
+    # Counts are compared at the size of the trusted corpus, so that smoothing weighs on both alike.
+    expected = F.col("raw") * F.lit((sums["all_good"] or 0) / max(1, sums["all_raw"] or 0))
+    ratio = F.log((F.col("good") + smoothing) / (expected + smoothing))
     return counts.select("bucket", ratio.alias("ratio"))
 
 
@@ -91,7 +92,7 @@ def mean_ratio(docs: DataFrame, ratios: DataFrame, buckets: int = 1 << 16) -> Da
     return scored.groupBy("doc_id").agg(F.avg(F.coalesce("ratio", F.lit(0.0))).alias("score"))
 
 
-def judge_quality(docs: DataFrame, trusted_ids: DataFrame, threshold: float = -0.15, max_trusted: int = 50_000) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted_ids: DataFrame, threshold: float = -0.25, max_trusted: int = 50_000) -> DataFrame:
     """The counts, ``base_failed``, ``score`` and ``kept`` of every row of ``docs`` (doc_id, text).
 
     ``trusted_ids`` (doc_id) names the trusted documents, of which at most

@@ -161,5 +161,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs``, all columns, whose text scores below ``threshold``."""
-    score = F.pandas_udf(lambda texts: pd.Series(model.score(texts)), "double")
-    return docs.where(score("text") < threshold)
+
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.score(texts))
+
+    return docs.where(F.pandas_udf(score, "double")("text") < threshold)
