@@ -279,9 +279,17 @@ def full_run(
 
 
 def report_bundle(
-    spark: SparkSession, features: DataFrame, segment_risk: DataFrame, output_root: str, fmt: str = "parquet"
+    spark: SparkSession,
+    features: DataFrame,
+    segment_risk: DataFrame,
+    output_root: str,
+    fmt: str = "parquet",
+    centroids: DataFrame | None = None,
 ) -> DataFrame:
-    """All report tables from a feature table and a segment-and-score table."""
+    """All report tables from a feature table and a segment-and-score table.
+
+    ``centroids`` (cluster_id, feature, centroid_z) replaces the computed matrix.
+    """
     base = rp.report_base_table(features, segment_risk)
     missing = [c for c in rp.REQUIRED if c not in base.columns]
     if missing:
@@ -295,7 +303,7 @@ def report_bundle(
     writer.put("roc_curve", ev.roc_curve(scored))
     writer.put("pr_curve", ev.pr_curve(scored))
     writer.put("lift_and_gains", ev.lift_and_gains(scored))
-    centroids = writer.put("centroid_matrix", rp.centroid_matrix(base))
+    centroids = writer.put("centroid_matrix", rp.centroid_matrix(base, supplied=centroids))
     writer.put("top_spread_features", rp.top_spread_features(centroids))
     projection = writer.put("pca_projection", rp.pca_projection(base))
     writer.put("pca_centroids", rp.pca_centroids(base, projection))
