@@ -84,40 +84,76 @@ def winsor_bounds_approx(logged: DataFrame, columns: list[str], lower: float, up
     return q.select("feature", F.col("_q")[0].alias("lower"), F.col("_q")[1].alias("upper"))
 
 
-def clustering_matrix(measurable: DataFrame, config: WalletConfig, columns: list[str] = CLUSTER_FEATURES) -> DataFrame:
-    """Logged, clipped and standardized features of the measurable customers."""
-    logged = logged_features(measurable, columns)
-    bounds = clip_bounds(logged, columns, config.clip_lower, config.clip_upper)
-    clipped = logged.select(
+@dataclass(frozen=True)
+class FeatureScale:
+    """How one feature enters the clustering: clipping bounds, then mean and deviation."""
+
+    feature: str
+    lower: float | None
+    upper: float | None
+    mean: float | None
+    deviation: float | None
+
+
+def clipped_features(logged: DataFrame, bounds: dict[str, tuple[float | None, float | None]]) -> DataFrame:
+    """Each feature cut to its bounds; nulls stay null."""
+    return logged.select(
         "customer_id",
         *[
-            F.when(F.col(c).isNull(), F.lit(None).cast("double"))
-            .otherwise(F.least(F.greatest(F.col(c), F.lit(bounds[c][0])), F.lit(bounds[c][1])))
-            .alias(c)
-            if bounds[c][0] is not None
+            F.when(F.col(c).isNotNull(), F.least(F.greatest(F.col(c), F.lit(low)), F.lit(high))).alias(c)
+            if low is not None
             else F.col(c)
-            for c in columns
+            for c, (low, high) in bounds.items()
         ],
     )
-    return standardize(clipped, columns)
 
 
-def standardize(df: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
-    """Centre on the mean and divide by the population standard deviation (nulls
-    skipped); a constant or all-null column becomes 0."""
+def fit_scales(
+    measurable: DataFrame, config: WalletConfig, columns: list[str] = CLUSTER_FEATURES
+) -> list[FeatureScale]:
+    """Clipping bounds of the logged features, and mean and deviation of the clipped ones."""
+    logged = logged_features(measurable, columns)
+    bounds = clip_bounds(logged, columns, config.clip_lower, config.clip_upper)
+    moments = column_moments(clipped_features(logged, bounds), columns)
+    return [FeatureScale(c, *bounds[c], *moments[c]) for c in columns]
+
+
+def scaled_features(measurable: DataFrame, scales: list[FeatureScale]) -> DataFrame:
+    """The clustering matrix of any customers under fitted scales."""
+    logged = logged_features(measurable, [s.feature for s in scales])
+    clipped = clipped_features(logged, {s.feature: (s.lower, s.upper) for s in scales})
+    return clipped.select("customer_id", *standardized({s.feature: (s.mean, s.deviation) for s in scales}))
+
+
+def clustering_matrix(measurable: DataFrame, config: WalletConfig, columns: list[str] = CLUSTER_FEATURES) -> DataFrame:
+    """Logged, clipped and standardized features of the measurable customers."""
+    return scaled_features(measurable, fit_scales(measurable, config, columns))
+
+
+def column_moments(df: DataFrame, columns: list[str]) -> dict[str, tuple[float | None, float | None]]:
+    """Mean and population standard deviation of each column, nulls skipped."""
     stats = df.agg(
         *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(columns)],
         *[F.stddev_pop(c).alias(f"s_{i}") for i, c in enumerate(columns)],
     ).first()
+    return {c: (stats[f"m_{i}"], stats[f"s_{i}"]) for i, c in enumerate(columns)}
+
+
+def standardized(moments: dict[str, tuple[float | None, float | None]]) -> list[Column]:
+    """Each column less its mean, over its deviation; a constant or all-null column becomes 0."""
     out = []
-    for i, c in enumerate(columns):
-        mean, sd = stats[f"m_{i}"], stats[f"s_{i}"]
+    for c, (mean, sd) in moments.items():
         if mean is None or sd is None or not sd > 0:
             out.append(F.when(F.col(c).isNotNull(), F.lit(0.0)).alias(c))
         else:
             out.append(((F.col(c) - F.lit(mean)) / F.lit(sd)).alias(c))
+    return out
+
+
+def standardize(df: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
+    """Centre on the mean and divide by the population standard deviation."""
     keep = keep if keep is not None else [x for x in df.columns if x not in columns]
-    return df.select(*keep, *out)
+    return df.select(*keep, *standardized(column_moments(df, columns)))
 
 
 # -------------------------------------------------------------------- k-means

@@ -19,11 +19,13 @@ from walletlens.operators import evaluation as ev
 from walletlens.operators import features as feat
 from walletlens.operators import quality
 from walletlens.operators import reports as rp
+from walletlens.operators.insights import campaign_list as campaign_rows
+from walletlens.plans import scoring
 from walletlens.plans.risk import RiskRun
 from walletlens.plans.run import WalletShareRun
 from walletlens.plans.segmentation import SegmentationRun
 from walletlens.sources import files
-from walletlens.sources.tables import read_raw_tables
+from walletlens.sources.tables import read_later_tables, read_raw_tables
 from walletlens.session import require_checkpoint_dir
 
 WALLET_TABLES = [
@@ -163,6 +165,44 @@ def wallet_share_job(
     return result
 
 
+def stage_counts(run: WalletShareRun) -> DataFrame:
+    """Rows, distinct customers and focal-card rows of each cleaning stage."""
+    focal = run.payments.where(F.col("payment_method") == F.lit(run.config.focal_payment_method))
+    focal = focal.select("payment_code", F.lit(True).alias("_focal"))
+    stages = {
+        "raw": run.tables.transactions,
+        "valid": run.valid,
+        "matched": run.enriched_full,
+        "eligible": run.eligible_full,
+    }
+    counts = None
+    for stage, rows in stages.items():
+        part = (
+            rows.select("customer_id", "payment_code")
+            .join(focal, "payment_code", "left")
+            .agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count_distinct("customer_id").alias("customers"),
+                F.count("_focal").alias("focal_rows"),
+            )
+            .select(F.lit(stage).alias("stage"), "rows", "customers", "focal_rows")
+        )
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
+
+
+def csv_delivery_job(
+    spark: SparkSession, delivery_dir: str, output_root: str, config: WalletConfig | None = None
+) -> DataFrame:
+    """Raw CSV deliveries to the ten wallet-share tables; returns the counts of each cleaning stage."""
+    run = WalletShareRun(spark, read_raw_tables(spark, delivery_dir, "csv"), config)
+    writer = TableWriter(spark, output_root)
+    run_wallet_share(run, writer)
+    counts = writer.put("stage_counts", stage_counts(run))
+    run.release()
+    return counts
+
+
 # ---------------------------------------------------------------- segmentation
 
 
@@ -174,8 +214,8 @@ def run_segmentation(seg: SegmentationRun, writer: TableWriter) -> DataFrame:
         part = seg.labelled(k).select("customer_id", F.lit(k).alias("k"), F.col("cluster_id").alias("fitted_cluster"))
         every_k = part if every_k is None else every_k.unionByName(part)
     writer.put("kmeans_assignments", every_k)
-    # The chosen clustering under the assignments' numbering, kept for scoring new customers.
     writer.put("cluster_centers", seg.cluster_centers())
+    scoring.save_clustering(seg, writer.root, writer.version)
     writer.put("segment_profiles", seg.segment_profiles())
     writer.put("segment_strategy", seg.segment_strategy())
     return assignments
@@ -201,8 +241,7 @@ def run_decline_risk(risk: RiskRun, writer: TableWriter) -> tuple[DataFrame, Dat
     calibration = risk.calibration()
     scores = risk.risk_scores
     drivers = risk.top_drivers()
-    # The refitted trees, kept for scoring new customers.
-    risk.refitted.write().save(files.table_path(writer.root, "risk_model", writer.version))
+    scoring.save_risk_model(risk, writer.root, writer.version)
     writer.put("split", risk.split)
     writer.put("logistic_coefficients", coefficients)
     writer.put("calibration", calibration)
@@ -255,6 +294,36 @@ def check_segment_and_risk(combined: DataFrame, features: DataFrame, labels: Dat
         raise RuntimeError("risk scores must lie in [0, 1] and be null exactly for unlabelled customers")
 
 
+def campaign_list(
+    spark: SparkSession, raw_dir: str, output_root: str, config: WalletConfig | None = None
+) -> DataFrame:
+    """Segment every cardholder, rank them by decline risk and write the list with their offers."""
+    run = WalletShareRun(spark, read_raw_tables(spark, raw_dir), config)
+    scores = SegmentationRun(run).assignments.join(RiskRun(run).risk_scores, "customer_id", "left")
+    writer = TableWriter(spark, output_root)
+    scores = writer.put("campaign_scores", scores)
+    result = writer.put("campaign_list", campaign_rows(scores, run.tables.segment_playbook))
+    run.release()
+    return result
+
+
+def score_new_customers(
+    spark: SparkSession, raw_dir: str, output_root: str, config: WalletConfig | None = None
+) -> DataFrame:
+    """Fit and save both models, then score the later cardholders from the saved models alone."""
+    fitted = WalletShareRun(spark, read_raw_tables(spark, raw_dir), config)
+    writer = TableWriter(spark, output_root)
+    scoring.save_clustering(SegmentationRun(fitted), output_root, writer.version)
+    scoring.save_risk_model(RiskRun(fitted), output_root, writer.version)
+    fitted.release()
+    later = WalletShareRun(spark, read_later_tables(spark, raw_dir), config)
+    writer.put("new_quarantine_transactions", later.quarantine)
+    writer.put("new_quarantine_customers", quality.quarantine_customers(later.tables.customers))
+    features = writer.put("new_customer_features", later.features)
+    later.release()
+    return writer.put("new_customer_scores", scoring.score_customers(features, output_root))
+
+
 SUPPORT_TABLES = ("quarantine_customers", "kmeans_assignments", "cluster_centers")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.operators import features as feat
+from walletlens.operators import insights
 from walletlens.operators import quality
 from walletlens.plans.run import WalletShareRun
 from walletlens.sources.tables import read_raw_tables
@@ -321,3 +322,31 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_sow_by_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
     return feat.category_sow_by_trend(run.eligible_full, run.features, run.tables.category_codes)
+
+
+def payment_shift_by_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _run(spark, data_dir)
+    return insights.payment_shift_by_trend(run.eligible_full, run.features, run.tables.payment_codes, run.bounds)
+
+
+def cohort_sow(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _run(spark, data_dir)
+    return insights.cohort_sow(run.sow_quarterly, run.cardholders, run.eligible_full, run.config)
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from walletlens.operators.reports import REPORT_FEATURES
+
+    return insights.feature_correlations(_run(spark, data_dir).features, REPORT_FEATURES)
+
+
+def campaign_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    from walletlens.plans import jobs
+
+    return jobs.campaign_list(spark, data_dir, jobs.default_output_root(spark))
+
+
+def score_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from walletlens.plans import jobs
+
+    return jobs.score_new_customers(spark, data_dir, jobs.default_output_root(spark))

@@ -44,9 +44,14 @@ class SegmentationRun:
     def logged(self) -> DataFrame:
         return cl.logged_features(self.measurable)
 
+    @cached_property
+    def scales(self) -> list[cl.FeatureScale]:
+        """Clipping bounds, means and deviations that lead from features to the matrix."""
+        return cl.fit_scales(self.measurable, self.config)
+
     @cached_property
     def matrix(self) -> DataFrame:
-        return cut_lineage(cl.clustering_matrix(self.measurable, self.config))
+        return cut_lineage(cl.scaled_features(self.measurable, self.scales))
 
     def winsor_bounds_approx(self) -> DataFrame:
         return cl.winsor_bounds_approx(self.logged, cl.CLUSTER_FEATURES, self.config.clip_lower, self.config.clip_upper)

@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from walletlens.sources.files import read_csv_table
+
 TRANSACTIONS = T.StructType(
     [
         T.StructField("transaction_id", T.StringType()),
@@ -71,6 +73,8 @@ SCHEMAS = {
     "category_codes": CATEGORY_CODES,
     "payment_codes": PAYMENT_CODES,
     "segment_playbook": SEGMENT_PLAYBOOK,
+    "new_transactions": TRANSACTIONS,
+    "new_customers": CUSTOMERS,
 }
 
 
@@ -78,10 +82,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
     """Read one raw table stored as ``<base_dir>/<name>.<fmt>`` with its declared schema."""
     schema = SCHEMAS[name]
     path = os.path.join(base_dir, f"{name}.{fmt}")
-    reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
-    return reader.format(fmt).load(path)
+        return read_csv_table(spark, path, schema)
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 @dataclass(frozen=True)
@@ -108,3 +111,13 @@ def read_raw_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet") ->
         payment_codes=read_table(spark, base_dir, "payment_codes", fmt),
         segment_playbook=playbook,
     )
+
+
+def read_later_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> RawTables:
+    """Raw tables of the cardholders who joined after the models were fitted."""
+    return RawTables(
+        transactions=read_table(spark, base_dir, "new_transactions", fmt),
+        customers=read_table(spark, base_dir, "new_customers", fmt),
+        category_codes=read_table(spark, base_dir, "category_codes", fmt),
+        payment_codes=read_table(spark, base_dir, "payment_codes", fmt),
+    )
