@@ -96,6 +96,14 @@ def test_quality_verdict_drops_unlike_texts(documents):
     assert kept == set(range(40))
 
 
+@pytest.mark.parametrize("broadcast_ids", [2_000_000, 10])
+def test_every_trusted_text_counts(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(quality, "_BROADCAST_IDS", broadcast_ids)
+    docs = spark.range(50_200).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), "id").alias("text"))
+    # If all texts are trusted, both corpora are the same.
+    assert quality.judge_quality(docs, docs).where("score is null or abs(score) > 1e-9").isEmpty()
+
+
 def test_mix_meets_targets(documents):
     sources = [[None, "a", "b", "c"][min(3, i % 7)] for i in range(len(TEXTS))]
     docs = documents(TEXTS, sources)

@@ -15,6 +15,8 @@ from walletlens.llm.common import WORD, stored
 
 _BLANKS = " \t\n\x0b\x0c\r"
 _WINDOW = 5
+# Up to so many trusted ids go to every executor (some 100 MB); more are joined by a shuffle of the texts.
+_BROADCAST_IDS = 2_000_000
 
 
 def _words(text: Column) -> Column:
@@ -72,10 +74,11 @@ def _buckets(docs: DataFrame, buckets: int, *keep: str) -> DataFrame:
 def likelihood_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = 1 << 16, smoothing: float = 1.0) -> DataFrame:
     """``bucket`` and ``ratio``, the log of its probability in the trusted texts over that in all ``docs``, at most ``buckets`` rows.
 
-    ``trusted_ids`` is broadcast, so its size must be bounded. Without trusted
-    texts every ratio is 0.
+    Every document that ``trusted_ids`` names is counted. Without trusted texts
+    every ratio is 0.
     """
-    marked = docs.join(F.broadcast(trusted_ids.select("doc_id", F.lit(1).alias("trusted")).distinct()), "doc_id", "left")
+    marks = stored(trusted_ids.select("doc_id", F.lit(1).alias("trusted")).distinct(), "trusted-ids")
+    marked = docs.join(F.broadcast(marks) if marks.count() <= _BROADCAST_IDS else marks, "doc_id", "left")
     counts = _buckets(marked, buckets, "trusted").groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("good"))
     counts = stored(counts, "ngram-counts")
     sums = counts.agg(F.sum("raw").alias("all_raw"), F.sum("good").alias("all_good")).first()
@@ -92,19 +95,17 @@ def mean_ratio(docs: DataFrame, ratios: DataFrame, buckets: int = 1 << 16) -> Da
     return scored.groupBy("doc_id").agg(F.avg(F.coalesce("ratio", F.lit(0.0))).alias("score"))
 
 
-def judge_quality(docs: DataFrame, trusted_ids: DataFrame, threshold: float = -0.25, max_trusted: int = 50_000) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted_ids: DataFrame, threshold: float = -0.25) -> DataFrame:
     """The counts, ``base_failed``, ``score`` and ``kept`` of every row of ``docs`` (doc_id, text).
 
-    ``trusted_ids`` (doc_id) names the trusted documents, of which at most
-    ``max_trusted`` are used, chosen by a hash of their id; the other corpus is
+    ``trusted_ids`` (doc_id) names the trusted documents; the other corpus is
     all of ``docs``. A text fails the base rules with fewer than 10 words or
     with more than a fifth of its words in repeated windows; any other is kept
     if its score reaches ``threshold``. Without trusted documents the base
     rules alone decide.
     """
     docs = docs.select("doc_id", "text")
-    trusted = trusted_ids.select("doc_id").orderBy(F.xxhash64(F.lit("sample"), "doc_id"), "doc_id").limit(max_trusted)
-    ratios = stored(likelihood_ratios(docs, trusted), "ngram-ratios")
+    ratios = stored(likelihood_ratios(docs, trusted_ids), "ngram-ratios")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = text_counts(docs).join(mean_ratio(docs, ratios), "doc_id", "left").withColumn("base_failed", failed)
     return rows.withColumn("kept", ~F.col("base_failed") & (F.coalesce("score", F.lit(0.0)) >= threshold))
