@@ -104,6 +104,12 @@ def test_every_trusted_text_counts(spark, monkeypatch, broadcast_ids):
     assert quality.judge_quality(docs, docs).where("score is null or abs(score) > 1e-9").isEmpty()
 
 
+def test_words_of_a_large_vocabulary_stay_apart(spark):
+    docs = spark.range(100_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), "id").alias("text"))
+    scores = quality.judge_quality(docs, docs.where("doc_id % 2 = 0"))
+    assert scores.where("(score > 0) != (doc_id % 2 = 0)").isEmpty()
+
+
 def test_mix_meets_targets(documents):
     sources = [[None, "a", "b", "c"][min(3, i % 7)] for i in range(len(TEXTS))]
     docs = documents(TEXTS, sources)

@@ -2,7 +2,7 @@
 
 Plain counts reject very short and repetitive texts. The others are judged by
 how much their words and word pairs look like a trusted corpus: both corpora
-are multinomials over hashed n-grams, and a text's score is the log-likelihood
+are multinomials over all their n-grams, and a text's score is the log-likelihood
 ratio between them per n-gram.
 """
 
@@ -17,6 +17,8 @@ _BLANKS = " \t\n\x0b\x0c\r"
 _WINDOW = 5
 # Up to so many trusted ids go to every executor (some 100 MB); more are joined by a shuffle of the texts.
 _BROADCAST_IDS = 2_000_000
+# At most so many n-grams are common.
+_COMMON = 1 << 16
 
 
 def _words(text: Column) -> Column:
@@ -62,37 +64,48 @@ def text_counts(docs: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.coalesce(total, F.lit(0)).cast("long")).drop("places")
 
 
-def _buckets(docs: DataFrame, buckets: int, *keep: str) -> DataFrame:
-    """One row per word and per pair of neighbouring words, hashed to a bucket, with the columns in ``keep``."""
+def _ngrams(docs: DataFrame, *keep: str) -> DataFrame:
+    """``gram``, a 64-bit hash, of every word and every pair of neighbouring words, with the columns in ``keep``."""
     words = docs.select(*keep, _words(F.lower("text")).alias("words"))
     pair = lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))
     pairs = F.zip_with("words", F.slice("words", F.lit(2), F.greatest(F.size("words"), F.lit(1))), pair)
-    hashes = words.select(*keep, F.explode(F.concat(F.transform("words", lambda w: F.xxhash64(w)), pairs)).alias("h"))
-    return hashes.where("h is not null").select(*keep, F.pmod("h", F.lit(buckets)).cast("int").alias("bucket"))
+    grams = words.select(*keep, F.explode(F.concat(F.transform("words", lambda w: F.xxhash64(w)), pairs)).alias("gram"))
+    return grams.where("gram is not null")
 
 
-def likelihood_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = 1 << 16, smoothing: float = 1.0) -> DataFrame:
-    """``bucket`` and ``ratio``, the log of its probability in the trusted texts over that in all ``docs``, at most ``buckets`` rows.
+def likelihood_ratios(docs: DataFrame, trusted_ids: DataFrame, smoothing: float = 1.0) -> DataFrame:
+    """``gram``, ``ratio`` and ``common`` of every distinct n-gram of ``docs``.
+
+    ``ratio`` is the log of its probability in the trusted texts over that in
+    all ``docs``; ``common`` n-grams make up at least 1/65,536 of the corpus each.
 
     Every document that ``trusted_ids`` names is counted. Without trusted texts
     every ratio is 0.
     """
     marks = stored(trusted_ids.select("doc_id", F.lit(1).alias("trusted")).distinct(), "trusted-ids")
     marked = docs.join(F.broadcast(marks) if marks.count() <= _BROADCAST_IDS else marks, "doc_id", "left")
-    counts = _buckets(marked, buckets, "trusted").groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("good"))
+    counts = _ngrams(marked, "trusted").groupBy("gram").agg(F.count("*").alias("raw"), F.count("trusted").alias("good"))
     counts = stored(counts, "ngram-counts")
     sums = counts.agg(F.sum("raw").alias("all_raw"), F.sum("good").alias("all_good")).first()
     # Counts are compared at the size of the trusted corpus, so that smoothing weighs on both alike.
     expected = F.col("raw") * F.lit((sums["all_good"] or 0) / max(1, sums["all_raw"] or 0))
     ratio = F.log((F.col("good") + smoothing) / (expected + smoothing))
-    return counts.select("bucket", ratio.alias("ratio"))
+    common = F.col("raw") * _COMMON >= F.lit(sums["all_raw"] or 0)
+    return counts.select("gram", ratio.alias("ratio"), common.alias("common"))
+
 
+def mean_ratio(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """doc_id and ``score``, the mean ratio of its n-grams, for each document with a word.
 
-def mean_ratio(docs: DataFrame, ratios: DataFrame, buckets: int = 1 << 16) -> DataFrame:
-    """doc_id and ``score``, the mean ratio of its n-grams, for each document with a word."""
-    # The ratios have at most one row per bucket, a fixed bound.
-    scored = _buckets(docs, buckets, "doc_id").join(F.broadcast(ratios), "bucket", "left")
-    return scored.groupBy("doc_id").agg(F.avg(F.coalesce("ratio", F.lit(0.0))).alias("score"))
+    ``ratios`` covers all n-grams of ``docs``. The common ones, a bounded number,
+    are looked up where the texts are; only the others travel.
+    """
+    grams = _ngrams(docs, "doc_id")
+    common = F.broadcast(ratios.where("common").select("gram", "ratio"))
+    near = grams.join(common, "gram").groupBy("doc_id").agg(F.sum("ratio").alias("total"), F.count("*").alias("n"))
+    rare = grams.join(common, "gram", "left_anti").join(ratios.where("not common").select("gram", "ratio"), "gram")
+    far = rare.groupBy("doc_id").agg(F.sum("ratio").alias("total"), F.count("*").alias("n"))
+    return near.unionByName(far).groupBy("doc_id").agg((F.sum("total") / F.sum("n")).alias("score"))
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, threshold: float = -0.25) -> DataFrame:
