@@ -8,7 +8,21 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlens.llm import html_text, mixing, neighbours, packing, quality, repeats, secret_scan, simhash, toxicity, warc
+from walletlens.llm import (
+    alignment,
+    best_fit,
+    html_text,
+    manifest,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    secret_scan,
+    simhash,
+    toxicity,
+    warc,
+)
 from walletlens.llm.common import shared_folder
 
 
@@ -100,3 +114,29 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack_documents(_table(spark, folder, "documents"), vocabulary_file())
     length = (F.length("ids") / 4).cast("long").alias("length")
     return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document, and how common those overlaps are."""
+    second = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    found = alignment.align_tokens(_table(spark, folder, "documents"), vocabulary_file(), second, hash_groups=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def whole_document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document, cut only if longer than a window, in as few sequences of 2,048 tokens as possible."""
+    return best_fit.pack_whole(_table(spark, folder, "documents"), vocabulary_file("word_bpe_49k.json"), with_ids=False)
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proofs of all documents, checked against a copy in which every seventh document's length was changed."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    altered = [F.col("n_chars") + 1 if i == 3 else field for i, field in enumerate(fields)]
+    changed = (F.crc32(F.col("doc_id").cast("string")) % 7 == 0) & F.col("n_chars").isNotNull()
+    claim = F.when(changed, manifest.row_digest(*altered))
+    docs = _table(spark, folder, "documents")
+    rows = docs.select(F.col("lang").alias("group"), F.col("doc_id").alias("key"), manifest.row_digest(*fields).alias("digest"), claim.alias("claim"))
+    proof = F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256")
+    return manifest.prove_rows(rows).select(
+        F.col("key").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root", proof, "folded_root", "verified"
+    )
