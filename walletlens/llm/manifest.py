@@ -134,7 +134,9 @@ def prove_rows(rows: DataFrame, bits: int = _BITS) -> DataFrame:
     """
     # Names begin with a letter, so that the null group has one too and comes first.
     tree = F.coalesce(F.concat(F.lit("="), F.col("group").cast("string")), F.lit(""))
-    leaves = _numbered(rows.select(tree.alias("tree"), "group", "key", "digest", "claim"), ["key", "digest"])
+    # Written first, since choosing the ranges of a sort reads its input twice.
+    rows = stored(rows.select(tree.alias("tree"), "group", "key", "digest", "claim"), "row-digests")
+    leaves = _numbered(rows, ["key", "digest"])
     groups = build_trees(leaves, bits)
     heads = _numbered(groups.tops.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest"), ["name"])
     whole = build_trees(heads, bits)

@@ -7,7 +7,7 @@ import re
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import regex
@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 # Words that a task remembers before it starts anew.
-_MOST_WORDS = 250_000
+_MOST_WORDS = 500_000
 _BLANK = "▁"
 
 
@@ -57,14 +57,17 @@ class WordIds:
 
     def __call__(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``texts``, each a list of words, in one array, and how many ids each text has."""
-        words = [word for text in texts for word in text]
-        new = set(words) - self._row.keys()
-        if new:
-            if len(self._row) + len(new) > _MOST_WORDS:
+        words = list(chain.from_iterable(texts))
+        rows = np.fromiter(map(self._row.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(rows < 0).tolist()
+        if missing:
+            late = [words[i] for i in missing]
+            new = list(set(late))
+            if self._row and len(self._row) + len(new) > _MOST_WORDS:
                 self._forget()
-                new = set(words)
-            self._learn(list(new))
-        rows = np.fromiter(map(self._row.__getitem__, words), np.int64, len(words))
+                return self(texts)
+            self._learn(new)
+            rows[missing] = np.fromiter(map(self._row.__getitem__, late), np.int64, len(late))
         sizes = self._size[rows]
         ends = np.cumsum(sizes)
         total = int(ends[-1]) if len(ends) else 0
@@ -94,11 +97,13 @@ def spaced_word_ids(vocabulary: str) -> WordIds:
     plain.encode_special_tokens = True
 
     def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        # The few words with zero bytes of their own are put in afterwards.
-        odd = {i: plain.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids for i, word in enumerate(words) if b"\0" in word}
+        text = b"\n".join(words).decode("utf-8", "replace")
         # Character by character, a capital sigma has but one small form.
-        text = lambda word: unicodedata.normalize("NFC", word.decode("utf-8", "replace")).replace("Σ", "σ").lower()
-        parts = [cut.findall(text(word)) if b"\0" not in word else [] for word in words]
+        small = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower().split("\n")
+        # The few words with zero bytes of their own are put in afterwards.
+        odd = [i for i, word in enumerate(small) if "\0" in word] if "\0" in text else []
+        odd = {i: plain.encode(words[i].decode("utf-8", "replace"), add_special_tokens=False).ids for i in odd}
+        parts = [[word] if word.isalpha() else [] if i in odd else cut.findall(word) for i, word in enumerate(small)]
         joined = "\0".join(chain.from_iterable(parts))
         ids = np.array(bpe.encode_ordinary(joined + "\0") if joined else [], np.uint32)
         ends = np.concatenate([[0], np.flatnonzero(closing[ids]) + 1])
