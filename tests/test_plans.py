@@ -7,8 +7,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from walletlens.config import WalletConfig
 from walletlens.operators import evaluation as ev
+from walletlens.operators import quality
 from walletlens.plans import queries
+from walletlens.sources.tables import read_raw_tables
 
 
 def plan_of(df) -> str:
@@ -53,3 +56,14 @@ def test_scan_reads_only_needed_columns(spark):
     plan = plan_of(queries.check_positive_amount(spark, data_dir))
     schema = re.search(r"ReadSchema: (struct<[^>]*>)", plan).group(1)
     assert schema == "struct<transaction_id:string,transaction_amount:decimal(18,2)>"
+
+
+def test_validation_shuffles_raw_rows_once(spark):
+    tables = read_raw_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    keys = [quality.lookup_keys(t, c, 100) for t, c in ((tables.category_codes, "category_code"), (tables.payment_codes, "payment_code"))]
+    checked = quality.with_validity(quality.transactions_by_id(tables.transactions), *keys)
+    plan = plan_of(quality.valid_transactions(checked, WalletConfig()))
+    assert plan.count("FileScan parquet [transaction_id") == 1
+    # One exchange by id; the lookups travel as broadcasts. No sort: every aggregate buffer has a fixed width.
+    assert len(re.findall(r"Exchange hashpartitioning\(transaction_id", plan)) == 1
+    assert "SortAggregate" not in plan and "Window" not in plan

@@ -48,10 +48,12 @@ ELIGIBLE_COLUMNS = [
 
 @dataclass(frozen=True)
 class StudyBounds:
-    """First and last spend day of the study."""
+    """First and last spend day of the study, and the matched rows that they were taken from."""
 
     start: dt.date | None
     end: dt.date | None
+    rows: int = 0
+    focal_rows: int = 0
 
     def as_frame(self, spark) -> DataFrame:
         return spark.createDataFrame(
@@ -119,9 +121,9 @@ def enrich_transactions(
 
 
 def study_bounds(enriched: DataFrame) -> StudyBounds:
-    """Collect the two bounds (one aggregate row) to the driver."""
-    row = enriched.agg(F.min("transaction_date").alias("s"), F.max("transaction_date").alias("e")).first()
-    return StudyBounds(row["s"], row["e"])
+    """Collect the two bounds and the row counts (one aggregate row) to the driver."""
+    day = F.col("transaction_date")
+    return StudyBounds(*enriched.agg(F.min(day), F.max(day), F.count(F.lit(1)), F.count_if("is_focal")).first())
 
 
 def active_card_end(study_end: dt.date | None):

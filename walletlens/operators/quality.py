@@ -12,7 +12,8 @@ A raw row is valid when all of these hold (names are the quarantine reasons):
 * ``missing_count``     the purchase count is present unless the type is ``Return``;
 * ``unknown_category``, ``unknown_payment``  both codes are present in their lookups.
 
-Exact repeats are collapsed with a map-side partial aggregate, so a group of
+One aggregate per transaction id collapses exact repeats and finds conflicts
+with a single shuffle of the raw rows; it combines map-side, so a group of
 copies never reaches one task whole. The set of conflicting ids is counted and
 broadcast only below a bound; otherwise the flagging join shuffles on the id.
 
@@ -95,23 +96,47 @@ def _row_hashes() -> tuple[Column, Column]:
     return F.xxhash64(F.lit("row-a"), *cols), F.xxhash64(F.lit("row-b"), *cols)
 
 
-def conflicting_ids(transactions: DataFrame, config: WalletConfig) -> DataFrame:
-    """Ids carried by two or more *different* rows, ready to join (broadcast when small).
+def transactions_by_id(transactions: DataFrame, focal_codes: list[int] | None = None) -> DataFrame:
+    """One typed row per transaction id, from a single shuffle of the raw rows.
+
+    Exact repeats and conflicts are told apart by two independent 64-bit row
+    fingerprints: an id ``has_conflict`` when its rows do not all share one.
+    Otherwise all its rows are equal, so the smallest value of each column is
+    the row. All aggregates have a fixed width and combine map-side: however
+    many copies a row has, the shuffle carries one row per id and task. Two
+    different rows of one id are missed only if both 64-bit hashes collide.
 
-    An id conflicts when its rows do not all share one row fingerprint. The
-    fingerprint is two independent 64-bit hashes, and min/max per id combine
-    map-side, so the shuffle carries one narrow row per id and task however
-    many copies a row has. Two different rows of one id are missed only if
-    both 64-bit hashes collide.
+    ``raw_rows`` counts the rows behind an id, ``focal_rows`` those paid with
+    one of ``focal_codes``. Types other than the accepted ones become ``other``.
+    Rows without an id are told apart by their fingerprint.
     """
     h1, h2 = _row_hashes()
-    per_id = transactions.groupBy("transaction_id").agg(
-        F.min(h1).alias("_lo1"), F.max(h1).alias("_hi1"), F.min(h2).alias("_lo2"), F.max(h2).alias("_hi2")
-    )
-    conflicts = per_id.where((F.col("_lo1") != F.col("_hi1")) | (F.col("_lo2") != F.col("_hi2"))).select(
-        "transaction_id", F.lit(True).alias("has_conflict")
+    ttype = F.col("transaction_type")
+    kind = F.when(ttype.isNull(), None)
+    for code, accepted in enumerate(ACCEPTED_TYPES):
+        kind = kind.when(ttype == accepted, code)
+    values = {
+        "transaction_date": parse_day_first(F.col("transaction_date")),
+        "_kind": kind.otherwise(len(ACCEPTED_TYPES)),
+        **{c: F.col(c) for c in TRANSACTION_COLUMNS if c not in ("transaction_id", "transaction_date", "transaction_type")},
+    }
+    rows = transactions.select("transaction_id", h1.alias("_h1"), h2.alias("_h2"), *[v.alias(c) for c, v in values.items()])
+    per_id = rows.groupBy("transaction_id", F.when(F.col("transaction_id").isNull(), F.col("_h1")).alias("_no_id")).agg(
+        ((F.min("_h1") != F.max("_h1")) | (F.min("_h2") != F.max("_h2"))).alias("has_conflict"),
+        *[F.min(c).alias(c) for c in values],
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(F.col("payment_code").isin(list(focal_codes or []))).alias("focal_rows"),
     )
-    return bounded_broadcast(conflicts, config.max_broadcast_rows)
+    labels = F.array(*map(F.lit, [*ACCEPTED_TYPES, "other"]))
+    return per_id.withColumn("transaction_type", F.get(labels, F.col("_kind"))).drop("_no_id", "_kind")
+
+
+def conflicting_ids(by_id: DataFrame, config: WalletConfig) -> DataFrame:
+    """Ids carried by two or more *different* rows, ready to join (broadcast when small).
+
+    Taken from a frame that is not materialized, only the fingerprints travel.
+    """
+    return bounded_broadcast(by_id.where("has_conflict").select("transaction_id", "has_conflict"), config.max_broadcast_rows)
 
 
 # ------------------------------------------------------------------ row checks
@@ -122,17 +147,18 @@ def lookup_keys(lookup: DataFrame, key: str, max_rows: int) -> DataFrame:
     return bounded_broadcast(lookup.select(key).where(F.col(key).isNotNull()).distinct(), max_rows)
 
 
-def with_row_checks(df: DataFrame, category_keys: DataFrame, payment_keys: DataFrame) -> DataFrame:
+def with_row_checks(df: DataFrame, category_keys: DataFrame, payment_keys: DataFrame, day: Column) -> DataFrame:
     """Add one boolean column per row-local check (true = the check fails).
 
-    ``category_keys`` and ``payment_keys`` come from :func:`lookup_keys`.
+    ``category_keys`` and ``payment_keys`` come from :func:`lookup_keys`;
+    ``day`` is the parsed transaction date.
     """
     df = df.join(category_keys.withColumn("_known_category", F.lit(True)), "category_code", "left")
     df = df.join(payment_keys.withColumn("_known_payment", F.lit(True)), "payment_code", "left")
     ttype = F.col("transaction_type")
     return df.withColumns(
         {
-            "parsed_date": parse_day_first(F.col("transaction_date")),
+            "bad_date": day.isNull(),
             "bad_type": ttype.isNotNull() & ~ttype.isin(*ACCEPTED_TYPES),
             "bad_amount": F.coalesce(F.col("transaction_amount") <= 0, F.lit(True)),
             "missing_count": F.col("number_of_transactions").isNull()
@@ -140,7 +166,7 @@ def with_row_checks(df: DataFrame, category_keys: DataFrame, payment_keys: DataF
             "unknown_category": F.col("_known_category").isNull(),
             "unknown_payment": F.col("_known_payment").isNull(),
         }
-    ).withColumn("bad_date", F.col("parsed_date").isNull())
+    )
 
 
 def reasons_column(duplicate: Column) -> Column:
@@ -161,7 +187,8 @@ def quarantine_transactions(
     transactions: DataFrame, conflicts: DataFrame, category_keys: DataFrame, payment_keys: DataFrame
 ) -> DataFrame:
     """Every raw row (copies included) that fails a check, with its sorted reasons."""
-    flagged = with_row_checks(transactions.join(conflicts, "transaction_id", "left"), category_keys, payment_keys)
+    rows = transactions.join(conflicts, "transaction_id", "left")
+    flagged = with_row_checks(rows, category_keys, payment_keys, parse_day_first(F.col("transaction_date")))
     reasons = reasons_column(F.coalesce(F.col("has_conflict"), F.lit(False)))
     return (
         flagged.withColumn("reasons", reasons)
@@ -170,32 +197,24 @@ def quarantine_transactions(
     )
 
 
-def valid_transactions(
-    transactions: DataFrame,
-    conflicts: DataFrame,
-    category_keys: DataFrame,
-    payment_keys: DataFrame,
-    config: WalletConfig,
-) -> DataFrame:
+def with_validity(by_id: DataFrame, category_keys: DataFrame, payment_keys: DataFrame) -> DataFrame:
+    """The rows of :func:`transactions_by_id` with ``is_valid``: no conflict and no failed row check."""
+    checked = with_row_checks(by_id, category_keys, payment_keys, F.col("transaction_date"))
+    failed = F.col("has_conflict")
+    for check in ("bad_date", "bad_type", "bad_amount", "missing_count", "unknown_category", "unknown_payment"):
+        failed = failed | F.col(check)
+    return checked.select(*by_id.columns, (~failed).alias("is_valid"))
+
+
+def valid_transactions(checked: DataFrame, config: WalletConfig) -> DataFrame:
     """Distinct valid rows, typed: signed ``net_amount``, ``txn_count``, fiscal fields."""
-    rows = distinct_raw_rows(transactions).join(conflicts, "transaction_id", "left_anti")
-    checked = with_row_checks(rows, category_keys, payment_keys)
-    ok = ~(
-        F.col("bad_date")
-        | F.col("bad_type")
-        | F.col("bad_amount")
-        | F.col("missing_count")
-        | F.col("unknown_category")
-        | F.col("unknown_payment")
-    )
     is_sale = F.coalesce(F.col("transaction_type") == F.lit("Sale"), F.lit(False))
     is_return = F.coalesce(F.col("transaction_type") == F.lit("Return"), F.lit(False))
     start = config.fiscal_year_start_month
     return (
-        checked.where(ok)
+        checked.where("is_valid")
         .withColumns(
             {
-                "transaction_date": F.col("parsed_date"),
                 "net_amount": F.when(is_sale, F.col("transaction_amount")).otherwise(-F.col("transaction_amount")),
                 "txn_count": F.when(is_return, F.lit(0).cast("bigint")).otherwise(F.col("number_of_transactions")),
             }

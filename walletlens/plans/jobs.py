@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from walletlens.config import WalletConfig
@@ -20,10 +20,13 @@ from walletlens.operators import features as feat
 from walletlens.operators import quality
 from walletlens.operators import reports as rp
 from walletlens.operators.insights import campaign_list as campaign_rows
+from walletlens.operators.risk import decline_labels
 from walletlens.plans import scoring
+from walletlens.plans.ledger import Ledger
 from walletlens.plans.risk import RiskRun
 from walletlens.plans.run import WalletShareRun
 from walletlens.plans.segmentation import SegmentationRun
+from walletlens.plans.tables import TableWriter, csv_ready, csv_schema, from_csv
 from walletlens.sources import files
 from walletlens.sources.tables import read_later_tables, read_raw_tables
 from walletlens.session import require_checkpoint_dir
@@ -47,71 +50,6 @@ def default_output_root(spark: SparkSession) -> str:
     return os.path.join(require_checkpoint_dir(spark), "walletlens-output")
 
 
-class TableWriter:
-    """Writes tables of one job run under one version token and reads them back."""
-
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
-        self.spark = spark
-        self.root = root
-        self.fmt = fmt
-        self.version = files.new_version_token()
-        self.paths: dict[str, str] = {}
-
-    def put(self, name: str, df: DataFrame) -> DataFrame:
-        if self.fmt == "csv":
-            schema = df.schema
-            path = files.write_csv_table(_csv_ready(df), self.root, name, self.version)
-            back = _from_csv(files.read_csv_table(self.spark, path, _csv_schema(schema)), schema)
-        else:
-            path = files.write_table(df, self.root, name, self.fmt, self.version)
-            back = self.spark.read.format(self.fmt).load(path)
-        self.paths[name] = path
-        return back
-
-    def put_json(self, name: str, df: DataFrame) -> None:
-        self.paths[name] = files.write_json_record(df, self.root, name, self.version)
-
-    def counts(self, names: list[str] | None = None) -> DataFrame:
-        rows = []
-        for name in names or list(self.paths):
-            path = self.paths[name]
-            if name.endswith("_json") or path.endswith("model_metrics") or "/model_metrics/" in path:
-                rows.append((name, 1))
-                continue
-            reader = self.spark.read
-            if self.fmt == "csv":
-                reader = reader.options(**files.CSV_OPTIONS)
-            rows.append((name, reader.format(self.fmt).load(path).count()))
-        return self.spark.createDataFrame(rows, "table_name string, rows bigint")
-
-
-def _csv_ready(df: DataFrame) -> DataFrame:
-    """CSV holds flat text: array columns are joined with '|'."""
-    return df.select(
-        *[
-            F.array_join(F.col(f.name), "|").alias(f.name) if f.dataType.typeName() == "array" else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
-
-
-def _csv_schema(schema):
-    from pyspark.sql import types as T
-
-    return T.StructType(
-        [T.StructField(f.name, T.StringType() if f.dataType.typeName() == "array" else f.dataType) for f in schema.fields]
-    )
-
-
-def _from_csv(df: DataFrame, schema) -> DataFrame:
-    return df.select(
-        *[
-            F.split(F.col(f.name), r"\|").alias(f.name) if f.dataType.typeName() == "array" else F.col(f.name)
-            for f in schema.fields
-        ]
-    )
-
-
 # ---------------------------------------------------------------- wallet share
 
 
@@ -122,8 +60,12 @@ def run_wallet_share(run: WalletShareRun, writer: TableWriter, expected_customer
     ``expected_customers``, when given, must equal the feature table's size.
     """
 
-    valid = writer.put("valid_transactions", run.valid)
+    seen = Observation()
+    checked = run.checked.observe(seen, *run.raw_measures())
+    valid = writer.put("valid_transactions", quality.valid_transactions(checked, run.config))
+    run.adopt("raw_counts", seen.get)
     writer.put("quarantine_transactions", run.quarantine)
+    run.checked.unpersist()
     cards = writer.put("clean_customers", run.cardholders)
     writer.put("quarantine_customers", quality.quarantine_customers(run.tables.customers))
     run.adopt("valid", valid)
@@ -132,7 +74,8 @@ def run_wallet_share(run: WalletShareRun, writer: TableWriter, expected_customer
     for block in (cards, run.activity):
         if feat.check_join_cardinality(block).limit(1).count():
             raise RuntimeError("a customer block carries a customer more than once")
-    run.adopt("eligible", writer.put("eligible_transactions", run.eligible))
+    run.adopt("eligible", writer.put("eligible_transactions", run.eligible, focal_rows=F.col("is_focal")))
+    run.adopt("eligible_counts", writer.saved["eligible_transactions"].counts)
     lifetime = writer.put("sow_lifetime", run.sow_lifetime)
     writer.put("sow_half_window", run.sow_half_window)
     monthly = writer.put("sow_monthly", run.sow_monthly)
@@ -228,6 +171,7 @@ def segmentation_job(
     writer = TableWriter(spark, output_root, fmt)
     run_wallet_share(run, TableWriter(spark, output_root, fmt))
     run_segmentation(SegmentationRun(run), writer)
+    run.release()
     return writer.counts(["segment_assignments", "k_evaluation", "segment_profiles", "segment_strategy"])
 
 
@@ -258,6 +202,7 @@ def decline_risk_job(
     writer = TableWriter(spark, output_root, fmt)
     run_wallet_share(run, TableWriter(spark, output_root, fmt))
     run_decline_risk(RiskRun(run), writer)
+    run.release()
     return writer.counts(["split", "logistic_coefficients", "calibration", "model_metrics", "risk_scores", "top_drivers"])
 
 
@@ -327,21 +272,78 @@ def score_new_customers(
 SUPPORT_TABLES = ("quarantine_customers", "kmeans_assignments", "cluster_centers")
 
 
+WALLET_INPUTS = ("transactions", "customers", "category_codes", "payment_codes")
+
+
 def full_run(
-    spark: SparkSession, raw_dir: str, output_root: str, config: WalletConfig | None = None
+    spark: SparkSession,
+    raw_dir: str,
+    output_root: str,
+    config: WalletConfig | None = None,
+    resume: bool = False,
+    last_step: str | None = None,
 ) -> DataFrame:
-    """Raw tables to every result, each written as a header-CSV folder; metrics as JSON."""
+    """Raw tables to every result, each written as a header-CSV folder; metrics as JSON.
+
+    The steps are wallet_share, segmentation, decline_risk and segment_and_risk;
+    the run ends after ``last_step`` if one is named. With ``resume``, steps that
+    an earlier run under ``output_root`` finished on the same rows and settings
+    are kept, and only the others are computed. Returns (table_name, rows).
+    """
     run = WalletShareRun(spark, read_raw_tables(spark, raw_dir), config)
-    writer = TableWriter(spark, output_root, "csv")
-    run_wallet_share(run, writer)
-    seg = SegmentationRun(run)
-    assignments = run_segmentation(seg, writer)
-    risk = RiskRun(run)
-    scores, drivers = run_decline_risk(risk, writer)
-    combined = writer.put("segment_and_risk", segment_and_risk(assignments, scores, drivers))
-    check_segment_and_risk(combined, run.features, risk.labels)
+    writer = run_steps(run, output_root, resume, last_step)
+    run.release()
     # Tables kept for checking and later scoring are written, but are no results.
-    return writer.counts([name for name in writer.paths if name not in SUPPORT_TABLES])
+    return writer.counts([name for name in writer.saved if name not in SUPPORT_TABLES])
+
+
+def run_steps(run: WalletShareRun, output_root: str, resume: bool, last_step: str | None = None) -> TableWriter:
+    writer = TableWriter(run.spark, output_root, "csv")
+    ledger = Ledger(run.spark, output_root, run.tables, run.config)
+    every_input = (*WALLET_INPUTS, "segment_playbook")
+
+    def combine() -> None:
+        scores, drivers = writer.read("risk_scores"), writer.read("top_drivers")
+        combined = writer.put("segment_and_risk", segment_and_risk(writer.read("segment_assignments"), scores, drivers))
+        check_segment_and_risk(combined, run.features, decline_labels(run.features))
+
+    steps = {
+        "wallet_share": (WALLET_INPUTS, lambda: run_wallet_share(run, writer)),
+        "segmentation": (every_input, lambda: run_segmentation(SegmentationRun(run), writer)),
+        "decline_risk": (WALLET_INPUTS, lambda: run_decline_risk(RiskRun(run), writer)),
+        "segment_and_risk": (every_input, combine),
+    }
+    if last_step is not None and last_step not in steps:
+        raise ValueError(f"no step {last_step!r}; steps are {list(steps)}")
+    for step, (inputs, compute) in steps.items():
+        kept = ledger.finished(step, inputs) if resume else None
+        if kept is None:
+            earlier = set(writer.saved)
+            compute()
+            ledger.record(step, inputs, {name: t for name, t in writer.saved.items() if name not in earlier})
+        else:
+            writer.saved.update(kept)
+        if step == "wallet_share":
+            run.adopt("features", writer.read("customer_features"))
+        if step == last_step:
+            break
+    return writer
+
+
+def resume_stopped_run(
+    spark: SparkSession, raw_dir: str, output_root: str, config: WalletConfig | None = None
+) -> DataFrame:
+    """Run up to the segmentation, go on in a second run, and tell which run computed each table.
+
+    Returns (table_name, computed_in_run, rows).
+    """
+    full_run(spark, raw_dir, output_root, config, last_step="segmentation")
+    run = WalletShareRun(spark, read_raw_tables(spark, raw_dir), config)
+    writer = run_steps(run, output_root, resume=True)
+    run.release()
+    results = {name: table for name, table in writer.saved.items() if name not in SUPPORT_TABLES}
+    rows = [(name, 2 if table.path.endswith(writer.version) else 1, table.counts["rows"]) for name, table in results.items()]
+    return spark.createDataFrame(rows, "table_name string, computed_in_run int, rows bigint")
 
 
 # --------------------------------------------------------------------- reports
@@ -400,8 +402,8 @@ def export_results(spark: SparkSession, wallet_root: str, export_root: str) -> D
     version = files.new_version_token()
     for name in WALLET_TABLES:
         table = files.read_latest(spark, wallet_root, name)
-        path = files.write_csv_table(_csv_ready(table), export_root, name, version)
-        back = _from_csv(files.read_csv_table(spark, path, _csv_schema(table.schema)), table.schema)
+        path = files.write_csv_table(csv_ready(table), export_root, name, version)
+        back = from_csv(files.read_csv_table(spark, path, csv_schema(table.schema)), table.schema)
         written = table.count()
         read = back.count()
         same = written == read and back.exceptAll(table).limit(1).count() == 0 and table.exceptAll(back).limit(1).count() == 0
@@ -412,13 +414,21 @@ def export_results(spark: SparkSession, wallet_root: str, export_root: str) -> D
 # ----------------------------------------------------------------------- audit
 
 
-def run_audit(spark: SparkSession, raw_dir: str, config: WalletConfig | None = None) -> DataFrame:
-    """Run summary as (metric, value) rows: study end, drops, stage sizes, flag and
-    population counts, out-of-bounds rates, chosen k, segment count and model quality."""
+def run_audit(spark: SparkSession, raw_dir: str, output_root: str, config: WalletConfig | None = None) -> DataFrame:
+    """Write the wallet-share tables and sum the run up as (metric, value) rows.
+
+    Study period, drops, rows and focal-card rows of each cleaning stage (counted
+    while the tables were written), flag and population counts, out-of-bounds
+    rates, chosen k, segment count and model quality.
+    """
     run = WalletShareRun(spark, read_raw_tables(spark, raw_dir), config)
+    writer = TableWriter(spark, output_root)
+    run_wallet_share(run, writer)
     out: list[tuple[str, str]] = [("study_start_date", str(run.bounds.start)), ("study_end_date", str(run.bounds.end))]
-    drops = run.join_drop_counts().first().asDict()
-    out += [(k, str(v)) for k, v in drops.items()]
+    out += [(k, str(v)) for k, v in writer.read("join_drop_counts").first().asDict().items()]
+    focal = {stage: run.raw_counts[f"{stage}_focal_rows"] for stage in ("raw", "valid", "quarantined")}
+    focal |= {"joined": run.bounds.focal_rows, "eligible": run.eligible_counts["focal_rows"]}
+    out += [(f"{stage}_focal_rows", str(rows)) for stage, rows in focal.items()]
     out += [(r["measure"], str(r["customers"])) for r in feat.feature_flag_counts(run.features).collect()]
     for r in run.share_bounds_audit().collect():
         out.append((f"{r['grain']}_out_of_bounds_rate", repr(r["out_of_bounds_rate"])))
@@ -429,4 +439,5 @@ def run_audit(spark: SparkSession, raw_dir: str, config: WalletConfig | None = N
     metrics = risk.model_metrics().first().asDict()
     out += [(k, repr(v)) for k, v in metrics.items()]
     out.append(("scored_customers", str(risk.risk_scores.count())))
+    run.release()
     return spark.createDataFrame(out, "metric string, value string")

@@ -316,7 +316,7 @@ def export_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     from walletlens.plans import jobs
 
-    return jobs.run_audit(spark, data_dir)
+    return jobs.run_audit(spark, data_dir, jobs.default_output_root(spark))
 
 
 def category_sow_by_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,3 +350,9 @@ def score_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     from walletlens.plans import jobs
 
     return jobs.score_new_customers(spark, data_dir, jobs.default_output_root(spark))
+
+
+def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    from walletlens.plans import jobs
+
+    return jobs.resume_stopped_run(spark, data_dir, jobs.default_output_root(spark))

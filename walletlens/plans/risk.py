@@ -10,6 +10,7 @@ in-sample risk scores, with per-customer drivers from tree Shapley values.
 from __future__ import annotations
 
 import os
+import uuid
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -86,7 +87,16 @@ class RiskRun:
 
     @cached_property
     def logistic(self):
-        return risk.fit_logistic(self.train, self.config.logistic_max_iter)
+        """The fitted regression, read back from its saved form.
+
+        A freshly fitted one holds on to its session, which cannot be sent to
+        tasks once the session has observed a written table.
+        """
+        from pyspark.ml.classification import LogisticRegressionModel
+
+        path = os.path.join(self.model_dir, f"logistic-{uuid.uuid4().hex[:12]}")
+        risk.fit_logistic(self.train, self.config.logistic_max_iter).write().save(path)
+        return LogisticRegressionModel.load(path)
 
     def logistic_scores(self) -> DataFrame:
         return risk.positive_probability(self.logistic, self.test, ["customer_id", "label"])

@@ -13,7 +13,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlens.config import WalletConfig
@@ -95,17 +95,29 @@ class WalletShareRun:
 
     # ---------------------------------------------------------- validation
 
+    @cached_property
+    def focal_codes(self) -> list[int]:
+        """Payment codes of the focal card."""
+        payments, _ = self._lookups[1]
+        focal = payments.where(F.col("payment_method") == F.lit(self.config.focal_payment_method)).select("payment_code")
+        return [r["payment_code"] for r in collect_bounded(focal, self.config.max_broadcast_rows, "focal payment codes")]
+
+    @cached_property
+    def checked(self) -> DataFrame:
+        """One row per transaction id with its check results; valid rows, conflicts and counts all come from it."""
+        by_id = quality.transactions_by_id(self.tables.transactions, self.focal_codes)
+        return self._keep(quality.with_validity(by_id, self.category_keys, self.payment_keys))
+
     @cached_property
     def conflicts(self) -> DataFrame:
-        return quality.conflicting_ids(self.tables.transactions, self.config)
+        # Where nothing else needs the checked rows, the ids and fingerprints are enough.
+        checked = self.__dict__.get("checked")
+        by_id = quality.transactions_by_id(self.tables.transactions) if checked is None else checked
+        return quality.conflicting_ids(by_id, self.config)
 
     @cached_property
     def valid(self) -> DataFrame:
-        return self._keep(
-            quality.valid_transactions(
-                self.tables.transactions, self.conflicts, self.category_keys, self.payment_keys, self.config
-            )
-        )
+        return quality.valid_transactions(self.checked, self.config)
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -158,35 +170,50 @@ class WalletShareRun:
     def eligible(self) -> DataFrame:
         return self.eligible_full.select(*prepare.ELIGIBLE_COLUMNS)
 
+    @staticmethod
+    def raw_measures() -> list[Column]:
+        """Raw, valid and quarantined rows, and how many of each were paid with the focal card, as aggregates of ``checked``."""
+        valid, rows, focal = F.col("is_valid"), F.col("raw_rows"), F.col("focal_rows")
+        measures = {
+            "raw_rows": F.sum(rows),
+            "raw_focal_rows": F.sum(focal),
+            "valid_rows": F.count_if(valid),
+            "valid_focal_rows": F.count_if(valid & (focal > 0)),
+            "quarantined_rows": F.sum(F.when(~valid, rows)),
+            "quarantined_focal_rows": F.sum(F.when(~valid, focal)),
+        }
+        return [F.coalesce(measure, F.lit(0)).alias(name) for name, measure in measures.items()]
+
+    @cached_property
+    def raw_counts(self) -> dict[str, int]:
+        return self.checked.agg(*self.raw_measures()).first().asDict()
+
+    @cached_property
+    def eligible_counts(self) -> dict[str, int]:
+        counts = F.count(F.lit(1)).alias("rows"), F.count_if("is_focal").alias("focal_rows")
+        return self.eligible_full.agg(*counts).first().asDict()
+
     def join_drop_counts(self) -> DataFrame:
-        """Row and customer counts at each cleaning stage, as one row."""
-        status = self.customer_status
-        dropped_ids = status.where(F.col("status") == F.lit("dropped")).select("customer_id")
-        counts = {
-            "raw_rows": self.tables.transactions,
-            "valid_rows": self.valid,
-            "quarantined_rows": self.quarantine,
-            "joined_rows": self.enriched_full,
-            "eligible_rows": self.eligible_full,
-            "cardholders": self.cardholders,
-            "dropped_customers": dropped_ids,
+        """Row and customer counts at each cleaning stage, as one row.
+
+        A valid row is either matched to its one cardholder or dropped, so the
+        dropped rows need no join of their own.
+        """
+        status = self.customer_status.agg(
+            F.count_if(F.col("status") == "dropped").alias("dropped"), F.count_if(F.col("status") == "clean").alias("clean")
+        ).first()
+        raw, bounds = self.raw_counts, self.bounds
+        row = {
+            "raw_rows": raw["raw_rows"],
+            "valid_rows": raw["valid_rows"],
+            "quarantined_rows": raw["quarantined_rows"],
+            "dropped_customers": status["dropped"],
+            "dropped_rows": raw["valid_rows"] - bounds.rows,
+            "joined_rows": bounds.rows,
+            "eligible_rows": self.eligible_counts["rows"],
+            "cardholders": status["clean"],
         }
-        counts["dropped_rows"] = self.valid.join(self.cardholders.select("customer_id"), "customer_id", "left_anti")
-        names = [
-            "raw_rows",
-            "valid_rows",
-            "quarantined_rows",
-            "dropped_customers",
-            "dropped_rows",
-            "joined_rows",
-            "eligible_rows",
-            "cardholders",
-        ]
-        long = None
-        for name in names:
-            part = counts[name].agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("stage"), "n")
-            long = part if long is None else long.unionByName(part)
-        return long.groupBy().pivot("stage", names).agg(F.first("n")).select(*names)
+        return self.spark.createDataFrame([tuple(row.values())], ", ".join(f"{name} bigint" for name in row))
 
     # --------------------------------------------------------------- share
 
