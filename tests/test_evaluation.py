@@ -48,7 +48,7 @@ def test_rank_and_running_sums_match_pandas(spark):
     rng = np.random.default_rng(3)
     rows = [(i, int(rng.integers(0, 3)), float(rng.integers(0, 5)), int(rng.integers(0, 2))) for i in range(700)]
     df = spark.createDataFrame(rows, "k long, g int, v double, y int")
-    got = rank_rows(df, [("v", False), ("k", True)], within=["g"], sums={"cum": F.col("y")}, ranges=8).toPandas()
+    got = rank_rows(df, [("v", False), ("k", True)], within=["g"], sums={"cum": F.col("y")}, rows_per_range=90).toPandas()
     pdf = df.toPandas().sort_values(["g", "v", "k"], ascending=[True, False, True])
     pdf["rank"] = pdf.groupby("g").cumcount() + 1
     pdf["cum"] = pdf.groupby("g")["y"].cumsum()
@@ -61,7 +61,7 @@ def test_group_quantiles_match_numpy(spark):
     rng = np.random.default_rng(5)
     values = np.round(rng.normal(size=501), 2)
     df = spark.createDataFrame([(i, "a" if i % 3 else "b", float(v)) for i, v in enumerate(values)], "k long, g string, v double")
-    got = {(r["g"], round(r["prob"], 3)): r["value"] for r in group_quantiles(df, ["g"], "v", [0.005, 0.33, 0.995], "k").collect()}
+    got = {(r["g"], round(r["prob"], 3)): r["value"] for r in group_quantiles(df, ["g"], "v", [0.005, 0.33, 0.995]).collect()}
     for g, mask in (("a", np.arange(501) % 3 != 0), ("b", np.arange(501) % 3 == 0)):
         for p in (0.005, 0.33, 0.995):
             assert got[(g, p)] == pytest.approx(np.quantile(values[mask], p))

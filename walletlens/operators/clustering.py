@@ -68,7 +68,7 @@ def logged_features(measurable: DataFrame, columns: list[str] = CLUSTER_FEATURES
 def clip_bounds(logged: DataFrame, columns: list[str], lower: float, upper: float) -> dict[str, tuple[float, float]]:
     """Exact clipping quantiles per feature (one small row per feature reaches the driver)."""
     long = logged.unpivot("customer_id", columns, "feature", "value")
-    q = group_quantiles(long, ["feature"], "value", [lower, upper], "customer_id").collect()
+    q = group_quantiles(long, ["feature"], "value", [lower, upper]).collect()
     bounds: dict[str, list] = {c: [None, None] for c in columns}
     for row in q:
         bounds[row["feature"]][0 if abs(row["prob"] - lower) < 1e-12 else 1] = row["value"]

@@ -157,7 +157,7 @@ def lift_and_gains(df: DataFrame, key: str = "customer_id", label: str = "label"
 def calibration_bins(df: DataFrame, bins: int = 10, key: str = "customer_id", label: str = "label", score: str = "score") -> DataFrame:
     """Score-quantile bins; a score on an inner edge goes to the lower bin; empty bins are omitted."""
     probs = [i / bins for i in range(1, bins)]
-    edges = group_quantiles(df.withColumn("_all", F.lit(1)), ["_all"], score, probs, key).collect()
+    edges = group_quantiles(df.withColumn("_all", F.lit(1)), ["_all"], score, probs).collect()
     inner = [float(r["value"]) for r in edges if r["value"] is not None]
     below = F.lit(0)
     for edge in inner:

@@ -1,73 +1,27 @@
 """Exact global ranks, running sums and quantiles without a one-task window.
 
 A window ordered over a whole table runs in a single task. Instead, rows are
-cut into ranges of the full sort key (the boundaries come from a small sample
-and are fixed once, so a row's range depends only on its own key), each range
-is ranked in parallel, and each range is shifted by the sizes of the ranges
-before it. The shift table has one row per range and group, a bound set by
-the caller, so it is broadcast. Ties on a leading sort column are split by the
-later ones, so one heavily repeated score does not pile into a single range.
+dealt to ranges of the full sort key, as many as the row count asks for, each
+range is ranked in parallel and then shifted by the sizes of the ranges before
+it. Ties on a leading sort column are split by the later ones, so one heavily
+repeated score does not pile into a single range. Quantiles need no ranks but
+those around them and are selected from sketched brackets.
 """
 
 from __future__ import annotations
 
-from functools import cmp_to_key
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletlens.operators.broadcast import collect_bounded
+from walletlens.operators.broadcast import bounded_broadcast
 from walletlens.session import cut_lineage
 
-# Sample rows drawn per range when choosing range boundaries.
-_SAMPLE_PER_RANGE = 40
-
-
-def _after(order: list[tuple[str, bool]], boundary: tuple) -> Column:
-    """True when a row sorts strictly after ``boundary`` in ``order``."""
-    expr = None
-    for (name, ascending), value in reversed(list(zip(order, boundary))):
-        col = F.col(name)
-        lit = F.lit(value)
-        beyond = (col > lit) if ascending else (col < lit)
-        expr = beyond if expr is None else beyond | ((col == lit) & expr)
-    return F.coalesce(expr, F.lit(False))
-
-
-def _compare(order: list[tuple[str, bool]]):
-    def cmp(a: tuple, b: tuple) -> int:
-        for (_, ascending), x, y in zip(order, a, b):
-            if x != y:
-                less = x < y
-                return (-1 if less else 1) if ascending else (1 if less else -1)
-        return 0
-
-    return cmp_to_key(cmp)
-
-
-def range_boundaries(df: DataFrame, order: list[tuple[str, bool]], ranges: int, seed: int = 42) -> list[tuple]:
-    """At most ``ranges - 1`` sorted boundaries of the sort key, from a bounded sample."""
-    if ranges <= 1:
-        return []
-    names = [n for n, _ in order]
-    rows = df.count()
-    if rows == 0:
-        return []
-    want = ranges * _SAMPLE_PER_RANGE
-    fraction = min(1.0, 2.0 * want / rows)
-    sample = collect_bounded(
-        df.select(*names).sample(False, fraction, seed).limit(4 * want), 4 * want, "rank sample"
-    )
-    keys = sorted((tuple(r) for r in sample), key=_compare(order))
-    if not keys:
-        return []
-    picked = []
-    for i in range(1, ranges):
-        key = keys[min(len(keys) - 1, (i * len(keys)) // ranges)]
-        if not picked or _compare(order)(key) != _compare(order)(picked[-1]):
-            picked.append(key)
-    return picked
+# Rows that one task ranks, however large the table.
+_ROWS_PER_RANGE = 500_000
 
 
 def rank_rows(
@@ -75,8 +29,7 @@ def rank_rows(
     order: list[tuple[str, bool]],
     within: list[str] | None = None,
     sums: dict[str, Column] | None = None,
-    ranges: int = 64,
-    seed: int = 42,
+    rows_per_range: int = _ROWS_PER_RANGE,
 ) -> DataFrame:
     """Add ``rank`` (1-based position in ``order`` within the ``within`` groups)
     and, for each entry of ``sums``, its running total up to and including the row.
@@ -86,15 +39,12 @@ def rank_rows(
     """
     within = list(within or [])
     sums = dict(sums or {})
-    # The input is read four times (count, sample, ranges, sizes); reading one
-    # materialized copy also keeps every read identical.
+    # The input is read three times (count, sample, ranges).
     df = cut_lineage(df)
-    boundaries = range_boundaries(df, order, ranges, seed)
-    bucket = F.lit(0)
-    for b in boundaries:
-        bucket = bucket + _after(order, b).cast("int")
-    keyed = df.withColumn("_range", bucket)
+    ranges = max(1, -(-df.count() // rows_per_range))
     sort = [F.col(n).asc() if asc else F.col(n).desc() for n, asc in order]
+    # Kept, so that the ranks and the sizes below see the same ranges.
+    keyed = df.repartitionByRange(ranges, *sort).withColumn("_range", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK)
     local_window = Window.partitionBy("_range", *within).orderBy(*sort)
     running = local_window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = keyed.withColumn("_local_rank", F.row_number().over(local_window))
@@ -122,37 +72,46 @@ def rank_rows(
 
 
 def group_quantiles(
-    df: DataFrame,
-    group_cols: list[str],
-    value_col: str,
-    probs: list[float],
-    tiebreak: str,
-    ranges: int = 64,
+    df: DataFrame, group_cols: list[str], value_col: str, probs: list[float], accuracy: int = 10_000
 ) -> DataFrame:
     """Exact quantiles per group, interpolating linearly between order statistics.
 
     Returns one row per group and probability: the group columns, ``prob`` and
-    ``value``. Null values are skipped. Only the two order statistics around
-    each quantile are looked up, by a join on (group, rank).
+    ``value``. Null values are skipped. A sketch brackets each quantile; one
+    partial aggregate then counts the values between the brackets and lists
+    only those inside, a few in ``accuracy``, so no more than these are ranked.
     """
-    rows = df.where(F.col(value_col).isNotNull()).select(*group_cols, value_col, tiebreak)
-    ranked = rank_rows(rows, [(value_col, True), (tiebreak, True)], within=group_cols, ranges=ranges).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    counts = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    position = (F.col("_n") - 1) * F.col("prob")
-    targets = (
-        counts.withColumn("prob", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
-        .withColumns(
-            {
-                "_lo": F.floor(position).cast("bigint") + 1,
-                "_hi": F.ceil(position).cast("bigint") + 1,
-                "_frac": position - F.floor(position),
-            }
-        )
+    rows = df.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).cast("double").alias("_v"))
+    # Sketched ranks are off by at most 1 / accuracy.
+    margin = 5 / accuracy
+    edges = [max(0.0, p - margin) for p in sorted(probs)] + [min(1.0, p + margin) for p in sorted(probs)]
+    sketch = rows.groupBy(*group_cols).agg(F.percentile_approx("_v", edges, accuracy).alias("_e"))
+    brackets = [(F.col("_e")[i], F.col("_e")[len(probs) + i]) for i in range(len(probs))]
+    inside, passed = F.lit(False), F.lit(0)
+    for low, high in brackets:
+        inside = inside | F.col("_v").between(low, high)
+        passed = passed + (F.col("_v") > high).cast("int")
+
+    same_group = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in group_cols]
+    sketch = bounded_broadcast(sketch.select("_e", *[F.col(c).alias(f"_g_{c}") for c in group_cols]), 100_000)
+    counts = (
+        rows.join(sketch, reduce(and_, same_group))
+        .groupBy(*group_cols, passed.alias("_passed"), F.when(inside, F.col("_v")).alias("_value"))
+        .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_from"), F.max("_v").alias("_to"))
     )
-    lo = ranked.select(*group_cols, F.col("rank").alias("_lo"), F.col(value_col).alias("_lo_value"))
-    hi = ranked.select(*group_cols, F.col("rank").alias("_hi"), F.col(value_col).alias("_hi_value"))
-    joined = targets.join(lo, [*group_cols, "_lo"], "left").join(hi, [*group_cols, "_hi"], "left")
-    value = F.col("_lo_value") + F.col("_frac") * (F.col("_hi_value") - F.col("_lo_value"))
-    return joined.select(*group_cols, "prob", value.cast("double").alias("value"))
+    group = Window.partitionBy(*group_cols)
+    upto = F.sum("_c").over(group.orderBy("_from").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = counts.select(*group_cols, "_value", "_c", "_from", "_to", upto.alias("_upto"), F.sum("_c").over(group).alias("_n"))
+
+    def at(rank: Column) -> Column:
+        # The rank may also be the first or last one between two brackets.
+        first, last = F.col("_upto") - F.col("_c") + 1, F.col("_upto")
+        found = F.max(F.when(rank == first, F.col("_from")).when(rank == last, F.col("_to")).when(rank.between(first, last), F.col("_value")))
+        return F.coalesce(found, F.raise_error(F.lit("a quantile lies outside its sketched bracket")).cast("double"))
+
+    found = []
+    for prob in probs:
+        position = (F.col("_n") - 1) * F.lit(float(prob))
+        low, high, part = at(F.floor(position) + 1), at(F.ceil(position) + 1), F.max(position - F.floor(position))
+        found.append(F.struct(F.lit(float(prob)).alias("prob"), (low + part * (high - low)).alias("value")))
+    return ranked.groupBy(*group_cols).agg(F.array(*found).alias("_found")).select(*group_cols, F.inline("_found"))

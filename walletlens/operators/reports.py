@@ -134,7 +134,7 @@ def segment_distribution(base: DataFrame) -> DataFrame:
     rows = base.where(F.col("share_of_wallet").isNotNull() & F.col("segment_name").isNotNull()).select(
         "customer_id", "segment_name", F.col("share_of_wallet").alias("v")
     )
-    q = group_quantiles(rows, ["segment_name"], "v", [0.25, 0.5, 0.75], "customer_id")
+    q = group_quantiles(rows, ["segment_name"], "v", [0.25, 0.5, 0.75])
     quartiles = q.groupBy("segment_name").pivot("prob", [0.25, 0.5, 0.75]).agg(F.first("value"))
     quartiles = quartiles.toDF("segment_name", "q1", "median", "q3")
     return _box_from_quartiles(rows, quartiles)
