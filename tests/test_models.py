@@ -141,3 +141,23 @@ def test_cluster_centers_equal_fitted_centres(spark):
     for j, c in enumerate(fit.centers):
         for name, v in zip(COLS, c):
             assert got[(j, name)] == pytest.approx(float(v), abs=1e-9)
+
+
+@pytest.mark.parametrize("block_rows", [40, 8, 2000])
+def test_silhouettes_of_several_clusterings_match_brute_force(spark, block_rows):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(130, 2))
+    x[5] = x[6]
+    labels = np.stack([rng.integers(0, 3, 130), np.r_[0, np.ones(129, int)], np.zeros(130, int)], axis=1)
+    rows = [(i, *map(float, x[i]), int(a), int(b), int(c)) for i, (a, b, c) in enumerate(labels)]
+    frame = spark.createDataFrame(rows + [(999, 0.0, 0.0, None, None, None)], "customer_id long, a double, b double, three int, lone int, one int")
+    got = {r["clustering"]: r["silhouette"] for r in cl.silhouettes(frame, COLS, ["three", "lone", "one"], block_rows=block_rows).collect()}
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    for turn, name in enumerate(["three", "lone"]):
+        lab, scores = labels[:, turn], []
+        for i in range(130):
+            means = {c: d[i, lab == c].sum() / max(1, (lab == c).sum() - (c == lab[i])) for c in set(lab)}
+            a, b = means[lab[i]], min(v for c, v in means.items() if c != lab[i])
+            scores.append(0.0 if (lab == lab[i]).sum() == 1 else (b - a) / max(a, b))
+        assert got[name] == pytest.approx(np.mean(scores), rel=1e-12)
+    assert got["one"] is None

@@ -419,25 +419,6 @@ def inertia(labelled: DataFrame, columns: list[str], cluster: str = "cluster_id"
 # ----------------------------------------------------------------- silhouette
 
 
-def _point_scores(sums: DataFrame, sizes: DataFrame, cluster: str) -> DataFrame:
-    """Silhouette of each point from its distance sums to every cluster."""
-    # `sizes` has one row per cluster.
-    joined = sums.join(F.broadcast(sizes), "_target")
-    own = F.col("_target") == F.col(cluster)
-    mean = F.when(own, F.col("_dsum") / F.greatest(F.col("_size") - 1, F.lit(1))).otherwise(
-        F.col("_dsum") / F.col("_size")
-    )
-    per_point = joined.groupBy("customer_id", cluster).agg(
-        F.max(F.when(own, mean)).alias("_a"),
-        F.min(F.when(~own, mean)).alias("_b"),
-        F.max(F.when(own, F.col("_size"))).alias("_own_size"),
-    )
-    s = F.when(F.col("_own_size") <= 1, F.lit(0.0)).otherwise(
-        F.coalesce((F.col("_b") - F.col("_a")) / F.greatest(F.col("_a"), F.col("_b")), F.lit(0.0))
-    )
-    return per_point.withColumn("silhouette", s)
-
-
 def silhouette_sampled(matrix: DataFrame, columns: list[str], cluster: str = "cluster_id", max_rows: int = 10_000, seed: int = 42) -> DataFrame:
     """Silhouette on a uniform sample of ``min(n, max_rows)`` rows, distances within the sample.
 
@@ -493,55 +474,80 @@ def silhouette_sampled(matrix: DataFrame, columns: list[str], cluster: str = "cl
     )
 
 
-def silhouette_exact(matrix: DataFrame, columns: list[str], cluster: str = "cluster_id", block_rows: int = 2000) -> DataFrame:
-    """Silhouette over every row. Rows are cut into hash blocks; each pair of
-    blocks meets once in a co-grouped task that emits, per row and cluster,
-    the sum of distances to that block's members, never the pairs themselves.
-    Work grows with the square of the rows, so this is for checking the
-    sampled estimate rather than for very large populations."""
-    base = matrix.where(F.col(cluster).isNotNull()).select(
-        "customer_id", F.col(cluster).cast("int").alias("_c"), F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in columns]).alias("x")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    n = base.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    block = F.pmod(F.xxhash64(F.col("customer_id")), F.lit(blocks)).cast("int")
-    others = F.sequence(F.lit(0), F.lit(blocks - 1))
-    left = base.withColumn("_lb", block).withColumn("_rb", F.explode(others))
-    right = base.select(
-        F.col("_c").alias("_rc"), F.col("x").alias("_rx"), block.alias("_rb"), F.explode(others).alias("_lb")
-    )
+def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Euclidean distance of every row of ``x`` to every row of ``y``, summed feature by feature to save memory."""
+    total = np.zeros((len(x), len(y)))
+    for i in range(x.shape[1]):
+        total += (x[:, i, None] - y[None, :, i]) ** 2
+    return np.sqrt(total, out=total)
 
-    def block_sums(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        if len(lpdf) == 0 or len(rpdf) == 0:
-            return pd.DataFrame({"customer_id": [], "_c": [], "_target": [], "_dsum": []})
-        lx = np.stack(lpdf["x"].to_numpy())
-        rx = np.stack(rpdf["_rx"].to_numpy())
-        d = np.sqrt(((lx[:, None, :] - rx[None, :, :]) ** 2).sum(axis=2))
-        rc = rpdf["_rc"].to_numpy()
-        parts = []
-        for c in np.unique(rc):
-            parts.append(
-                pd.DataFrame(
-                    {"customer_id": lpdf["customer_id"].to_numpy(), "_c": lpdf["_c"].to_numpy(),
-                     "_target": c, "_dsum": d[:, rc == c].sum(axis=1)}
-                )
-            )
-        return pd.concat(parts)
-
-    sums = (
-        left.groupBy("_lb", "_rb")
-        .cogroup(right.groupBy("_lb", "_rb"))
-        .applyInPandas(block_sums, "customer_id long, _c int, _target int, _dsum double")
-        .groupBy("customer_id", "_c", "_target")
-        .agg(F.sum("_dsum").alias("_dsum"))
-    )
-    sizes = base.groupBy(F.col("_c").alias("_target")).agg(F.count(F.lit(1)).alias("_size"))
-    clusters = sizes.count()
-    scores = _point_scores(sums, sizes, "_c")
-    result = scores.agg(F.avg("silhouette").alias("silhouette"))
-    if clusters < 2:
-        return result.select(F.lit(None).cast("double").alias("silhouette"))
-    return result
+
+def silhouettes(matrix: DataFrame, columns: list[str], clusterings: list[str], block_rows: int = 2000) -> DataFrame:
+    """Silhouette over every row for several clusterings at once, as (clustering, silhouette).
+
+    ``clusterings`` names columns of cluster ids; a row without an id takes no
+    part in that clustering. Rows are cut into hash blocks, and each pair of
+    blocks meets in one task, which emits for every row its summed distances to
+    the clusters' members in the other block, never the pairs themselves. Work
+    grows with the square of the rows, so this is for checking the sampled
+    estimate rather than for very large populations. A clustering with fewer
+    than two clusters has no silhouette.
+    """
+    ids = F.array(*[F.col(c).cast("int") for c in clusterings])
+    point = F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in columns])
+    base = matrix.select("customer_id", ids.alias("ids"), point.alias("x")).persist(StorageLevel.MEMORY_AND_DISK)
+    members = base.select(F.posexplode("ids").alias("turn", "id")).where("id is not null").groupBy("turn", "id").count()
+    sizes = {(r["turn"], r["id"]): r["count"] for r in collect_bounded(members.orderBy("turn", "id"), 10_000, "clusters")}
+    place = {key: i for i, key in enumerate(sizes)}
+    blocks = max(1, math.ceil(base.count() / block_rows))
+    mine, other = F.pmod(F.xxhash64("customer_id"), F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    dealt = base.select("*", mine.alias("block"), other.alias("other"))
+
+    def member_of(rows: pd.DataFrame) -> np.ndarray:
+        out = np.zeros((len(rows), len(sizes)))
+        for i, ids in enumerate(rows["ids"]):
+            out[i, [place[turn, id] for turn, id in enumerate(ids) if id is not None and id == id]] = 1
+        return out
+
+    def block_sums(pair: tuple[int, int], rows: pd.DataFrame) -> pd.DataFrame:
+        sides = [side for _, side in rows.groupby("block")]
+        if len(sides) < len(set(pair)):
+            return pd.DataFrame({"customer_id": [], "ids": [], "sums": []})
+        points = [np.stack(side["x"].to_numpy()) for side in sides]
+        apart = _distances(points[0], points[-1])
+        sums = [apart @ member_of(sides[-1])] + [apart.T @ member_of(side) for side in sides[:-1]]
+        return pd.concat([side[["customer_id", "ids"]].assign(sums=list(s)) for side, s in zip(sides, sums, strict=True)])
+
+    def scores(batches):
+        for rows in batches:
+            sums, own = np.stack(rows["sums"].to_numpy()), member_of(rows) > 0
+            count = np.array(list(sizes.values()))
+            for turn in range(len(clusterings)):
+                at = [i for (t, _), i in place.items() if t == turn]
+                inside = own[:, at].any(axis=1)
+                mean, size, home = sums[inside][:, at], count[at], own[inside][:, at]
+                if len(at) < 2 or not inside.any():
+                    continue
+                a = (mean / np.maximum(size - 1, 1))[home]
+                b = np.where(home, np.inf, mean / size).min(axis=1)
+                with np.errstate(invalid="ignore"):
+                    s = np.nan_to_num((b - a) / np.maximum(a, b))
+                alone = (home * size).sum(axis=1) <= 1
+                yield pd.DataFrame({"clustering": clusterings[turn], "s": np.where(alone, 0.0, s)})
+
+    # A block also meets itself; an empty one meets nobody.
+    pair = [F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")]
+    parts = dealt.groupBy(*pair).applyInPandas(block_sums, "customer_id long, ids array<int>, sums array<double>")
+    total = F.array(*[F.sum(F.col("sums")[i]) for i in range(len(sizes))])
+    points = parts.groupBy("customer_id", "ids").agg(total.alias("sums"))
+    found = points.mapInPandas(scores, "clustering string, s double").groupBy("clustering").agg(F.avg("s").alias("silhouette"))
+    names = matrix.sparkSession.createDataFrame([(c,) for c in clusterings], "clustering string")
+    return names.join(found, "clustering", "left")
+
+
+def silhouette_exact(matrix: DataFrame, columns: list[str], cluster: str = "cluster_id") -> DataFrame:
+    """Silhouette of one clustering over every row, as a single value."""
+    return silhouettes(matrix, columns, [cluster]).select("silhouette")
 
 
 def select_k(evaluations: DataFrame) -> DataFrame:
