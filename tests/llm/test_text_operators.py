@@ -96,20 +96,45 @@ def test_quality_verdict_drops_unlike_texts(documents):
     assert kept == set(range(40))
 
 
+@pytest.mark.parametrize("hashed", [True, False])
 @pytest.mark.parametrize("broadcast_ids", [2_000_000, 10])
-def test_every_trusted_text_counts(spark, monkeypatch, broadcast_ids):
+def test_every_trusted_text_counts(spark, monkeypatch, broadcast_ids, hashed):
     monkeypatch.setattr(quality, "_BROADCAST_IDS", broadcast_ids)
     docs = spark.range(50_200).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), "id").alias("text"))
     # If all texts are trusted, both corpora are the same.
-    assert quality.judge_quality(docs, docs).where("score is null or abs(score) > 1e-9").isEmpty()
+    assert quality.judge_quality(docs, docs, hashed=hashed).where("score is null or abs(score) > 1e-9").isEmpty()
 
 
 def test_words_of_a_large_vocabulary_stay_apart(spark):
     docs = spark.range(100_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), "id").alias("text"))
-    scores = quality.judge_quality(docs, docs.where("doc_id % 2 = 0"))
+    scores = quality.judge_quality(docs, docs.where("doc_id % 2 = 0"), hashed=False)
     assert scores.where("(score > 0) != (doc_id % 2 = 0)").isEmpty()
 
 
+@pytest.mark.parametrize("broadcast_buckets", [1 << 26, 0])
+def test_scores_match_brute_force(documents, monkeypatch, broadcast_buckets):
+    monkeypatch.setattr(quality, "_BROADCAST_BUCKETS", broadcast_buckets)
+    texts = TEXTS[:40] + [None, "", "one", TEXTS[2], "word " * 9]
+    docs = documents(texts)
+    grams = []
+    for text in texts:
+        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+        grams.append(words + list(zip(words, words[1:], strict=False)))
+    raw, good = Counter(sum(grams, [])), Counter(sum(grams[:20], []))
+    share = good.total() / raw.total()
+    ratio = {g: np.log((good[g] + 1) / (raw[g] * share + 1)) for g in raw}
+    expected = [np.mean([ratio[g] for g in found]) if found else None for found in grams]
+    # Few n-grams in many buckets, so that none shares one.
+    monkeypatch.setattr(quality, "_BUCKETS_PER_ROOT", 1 << 16)
+    for hashed in (True, False):
+        rows = quality.judge_quality(docs, docs.where("doc_id < 20"), hashed=hashed).orderBy("doc_id").collect()
+        assert [r["score"] for r in rows] == [e if e is None else pytest.approx(e, abs=1e-6) for e in expected]
+
+
+def test_bucket_count_grows_with_the_corpus():
+    assert [quality.bucket_count(n) for n in (0, 25_000_000, 2_500_000_000)] == [1024, 1 << 20, 1 << 23]
+
+
 def test_mix_meets_targets(documents):
     sources = [[None, "a", "b", "c"][min(3, i % 7)] for i in range(len(TEXTS))]
     docs = documents(TEXTS, sources)

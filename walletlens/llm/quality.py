@@ -2,12 +2,15 @@
 
 Plain counts reject very short and repetitive texts. The others are judged by
 how much their words and word pairs look like a trusted corpus: both corpora
-are multinomials over all their n-grams, and a text's score is the log-likelihood
-ratio between them per n-gram.
+are multinomials over hashed n-grams, and a text's score is the log-likelihood
+ratio between them per n-gram. The number of hash buckets grows with the square
+root of the corpus.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +20,12 @@ _BLANKS = " \t\n\x0b\x0c\r"
 _WINDOW = 5
 # Up to so many trusted ids go to every executor (some 100 MB); more are joined by a shuffle of the texts.
 _BROADCAST_IDS = 2_000_000
+# Buckets for each square root of a word of the corpus: a million for 25 million words.
+_BUCKETS_PER_ROOT = 205
 # At most so many n-grams are common.
 _COMMON = 1 << 16
+# Neighbouring buckets travel together, four bytes each; up to 2^26 of them (256 MB) go to every executor.
+_CHUNK, _BROADCAST_BUCKETS = 1024, 1 << 26
 
 
 def _words(text: Column) -> Column:
@@ -64,27 +71,39 @@ def text_counts(docs: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.coalesce(total, F.lit(0)).cast("long")).drop("places")
 
 
-def _ngrams(docs: DataFrame, *keep: str) -> DataFrame:
-    """``gram``, a 64-bit hash, of every word and every pair of neighbouring words, with the columns in ``keep``."""
+def bucket_count(n_words: int) -> int:
+    """Hash buckets for a corpus of ``n_words`` words, a power of two."""
+    return max(_CHUNK, 1 << round(math.log2(_BUCKETS_PER_ROOT * math.sqrt(max(1, n_words)))))
+
+
+def _ngrams(docs: DataFrame, buckets: int | None, *keep: str) -> DataFrame:
+    """``gram`` of every word and every pair of neighbouring words, with the columns in ``keep``.
+
+    It is a 64-bit hash or, with ``buckets``, the number of the hash's bucket.
+    """
     words = docs.select(*keep, _words(F.lower("text")).alias("words"))
     pair = lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))
     pairs = F.zip_with("words", F.slice("words", F.lit(2), F.greatest(F.size("words"), F.lit(1))), pair)
     grams = words.select(*keep, F.explode(F.concat(F.transform("words", lambda w: F.xxhash64(w)), pairs)).alias("gram"))
-    return grams.where("gram is not null")
+    number = F.col("gram").bitwiseAND(F.lit(buckets - 1)) if buckets else F.col("gram")
+    return grams.where("gram is not null").select(*keep, number.alias("gram"))
 
 
-def likelihood_ratios(docs: DataFrame, trusted_ids: DataFrame, smoothing: float = 1.0) -> DataFrame:
-    """``gram``, ``ratio`` and ``common`` of every distinct n-gram of ``docs``.
+def likelihood_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int | None = None, smoothing: float = 1.0) -> DataFrame:
+    """``gram``, ``ratio`` and ``common`` of every distinct n-gram of ``docs``, or of every bucket.
 
     ``ratio`` is the log of its probability in the trusted texts over that in
     all ``docs``; ``common`` n-grams make up at least 1/65,536 of the corpus each.
 
-    Every document that ``trusted_ids`` names is counted. Without trusted texts
-    every ratio is 0.
+    Every text counts, and so does every document that ``trusted_ids`` names.
+    Without trusted texts every ratio is 0.
     """
     marks = stored(trusted_ids.select("doc_id", F.lit(1).alias("trusted")).distinct(), "trusted-ids")
     marked = docs.join(F.broadcast(marks) if marks.count() <= _BROADCAST_IDS else marks, "doc_id", "left")
-    counts = _ngrams(marked, "trusted").groupBy("gram").agg(F.count("*").alias("raw"), F.count("trusted").alias("good"))
+    grams = _ngrams(marked, buckets, "trusted").withColumn("seen", F.lit(1))
+    # One more row per bucket, so that the table has them all.
+    empty = docs.sparkSession.range(buckets or 0).withColumnRenamed("id", "gram")
+    counts = grams.unionByName(empty, allowMissingColumns=True).groupBy("gram").agg(F.count("seen").alias("raw"), F.count("trusted").alias("good"))
     counts = stored(counts, "ngram-counts")
     sums = counts.agg(F.sum("raw").alias("all_raw"), F.sum("good").alias("all_good")).first()
     # Counts are compared at the size of the trusted corpus, so that smoothing weighs on both alike.
@@ -100,7 +119,7 @@ def mean_ratio(docs: DataFrame, ratios: DataFrame) -> DataFrame:
     ``ratios`` covers all n-grams of ``docs``. The common ones, a bounded number,
     are looked up where the texts are; only the others travel.
     """
-    grams = _ngrams(docs, "doc_id")
+    grams = _ngrams(docs, None, "doc_id")
     common = F.broadcast(ratios.where("common").select("gram", "ratio"))
     near = grams.join(common, "gram").groupBy("doc_id").agg(F.sum("ratio").alias("total"), F.count("*").alias("n"))
     rare = grams.join(common, "gram", "left_anti").join(ratios.where("not common").select("gram", "ratio"), "gram")
@@ -108,17 +127,36 @@ def mean_ratio(docs: DataFrame, ratios: DataFrame) -> DataFrame:
     return near.unionByName(far).groupBy("doc_id").agg((F.sum("total") / F.sum("n")).alias("score"))
 
 
-def judge_quality(docs: DataFrame, trusted_ids: DataFrame, threshold: float = -0.25) -> DataFrame:
+def mean_bucket_ratio(docs: DataFrame, ratios: DataFrame, buckets: int) -> DataFrame:
+    """What ``mean_ratio`` gives, from the ratios of hash buckets, which go to where the texts are."""
+    chunk = F.floor(F.col("gram") / _CHUNK).alias("chunk")
+    row = F.struct("gram", F.col("ratio").cast("float").alias("ratio"))
+    table = stored(ratios.groupBy(chunk).agg(F.sort_array(F.collect_list(row))["ratio"].alias("ratios")), "bucket-ratios")
+    grams = _ngrams(docs, buckets, "doc_id").select("doc_id", chunk, (F.col("gram") % _CHUNK).cast("int").alias("place"))
+    found = grams.join(F.broadcast(table) if buckets <= _BROADCAST_BUCKETS else table, "chunk")
+    return found.select("doc_id", F.get("ratios", "place").alias("ratio")).groupBy("doc_id").agg(F.avg("ratio").alias("score"))
+
+
+def judge_quality(docs: DataFrame, trusted_ids: DataFrame, threshold: float = -0.25, hashed: bool = True) -> DataFrame:
     """The counts, ``base_failed``, ``score`` and ``kept`` of every row of ``docs`` (doc_id, text).
 
     ``trusted_ids`` (doc_id) names the trusted documents; the other corpus is
     all of ``docs``. A text fails the base rules with fewer than 10 words or
     with more than a fifth of its words in repeated windows; any other is kept
     if its score reaches ``threshold``. Without trusted documents the base
-    rules alone decide.
+    rules alone decide, and so they do for rows without an id. Rows that share
+    an id share the score of all their texts.
+
+    N-grams that share a hash bucket share a ratio. Without ``hashed`` each has
+    its own, at the price of a shuffle of all rare n-grams.
     """
     docs = docs.select("doc_id", "text")
-    ratios = stored(likelihood_ratios(docs, trusted_ids), "ngram-ratios")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    rows = text_counts(docs).join(mean_ratio(docs, ratios), "doc_id", "left").withColumn("base_failed", failed)
+    counts = stored(text_counts(docs).withColumn("base_failed", failed), "text-counts")
+    if hashed:
+        buckets = bucket_count(counts.agg(F.sum("n_words")).first()[0] or 0)
+        scores = mean_bucket_ratio(docs, likelihood_ratios(docs, trusted_ids, buckets), buckets)
+    else:
+        scores = mean_ratio(docs, stored(likelihood_ratios(docs, trusted_ids), "ngram-ratios"))
+    rows = counts.join(scores, "doc_id", "left")
     return rows.withColumn("kept", ~F.col("base_failed") & (F.coalesce("score", F.lit(0.0)) >= threshold))
