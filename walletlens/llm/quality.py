@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from walletlens.llm.common import WORD, stored
 
-_BLANKS = " \t\n\x0b\x0c\r"
+_BLANKS = "\t\n\x0b\x0c\r"
 _WINDOW = 5
 # Up to so many trusted ids go to every executor (some 100 MB); more are joined by a shuffle of the texts.
 _BROADCAST_IDS = 2_000_000
@@ -29,8 +29,10 @@ _CHUNK, _BROADCAST_BUCKETS = 1024, 1 << 26
 
 
 def _words(text: Column) -> Column:
-    trimmed = F.btrim(text, F.lit(_BLANKS))
-    return F.when(F.length(trimmed) > 0, F.split(trimmed, r"[\x20\x09-\x0D]+")).otherwise(F.array().cast("array<string>"))
+    """Words between ASCII white space. Plain replacing and splitting is several times faster than a pattern."""
+    for blank in _BLANKS:
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.coalesce(F.array_remove(F.split(text, " "), ""), F.array().cast("array<string>"))
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
@@ -81,12 +83,12 @@ def _ngrams(docs: DataFrame, buckets: int | None, *keep: str) -> DataFrame:
 
     It is a 64-bit hash or, with ``buckets``, the number of the hash's bucket.
     """
-    words = docs.select(*keep, _words(F.lower("text")).alias("words"))
-    pair = lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))
-    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.greatest(F.size("words"), F.lit(1))), pair)
-    grams = words.select(*keep, F.explode(F.concat(F.transform("words", lambda w: F.xxhash64(w)), pairs)).alias("gram"))
-    number = F.col("gram").bitwiseAND(F.lit(buckets - 1)) if buckets else F.col("gram")
-    return grams.where("gram is not null").select(*keep, number.alias("gram"))
+    words = docs.select(*keep, _words(F.lower("text")).alias("word"))
+    following = F.slice("word", F.lit(2), F.greatest(F.size("word"), F.lit(1))).alias("next")
+    pairs = words.select(*keep, "word", following).select(*keep, F.explode(F.arrays_zip("word", "next")).alias("at"))
+    pair = F.when(F.col("at.next").isNotNull(), F.xxhash64("at.word", "at.next"))
+    grams = pairs.select(*keep, F.explode(F.array(F.xxhash64("at.word"), pair)).alias("gram")).where("gram is not null")
+    return grams.select(*keep, F.col("gram").bitwiseAND(F.lit(buckets - 1)).alias("gram")) if buckets else grams
 
 
 def likelihood_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int | None = None, smoothing: float = 1.0) -> DataFrame:
