@@ -49,9 +49,13 @@ def text_counts(docs: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         lines.alias("lines"),
     )
-    grams = F.transform(
-        F.sequence(F.lit(0), F.size("words") - _WINDOW), lambda i: F.xxhash64(*(F.get(F.col("words"), i + k) for k in range(_WINDOW)))
-    )
+    later = lambda name, by=1: F.slice(name, F.lit(by + 1), F.greatest(F.size(name), F.lit(1)))
+    joined = lambda a, b: F.zip_with(a, b, lambda x, y: F.xxhash64(x, y))
+    # Hashes of one, two, four and then five words in a row.
+    rows = rows.withColumn("one", F.transform("words", lambda w: F.xxhash64(w)))
+    rows = rows.withColumn("two", joined("one", later("one")))
+    rows = rows.withColumn("four", joined("two", later("two", 2)))
+    grams = F.slice(joined("four", later("one", 4)), F.lit(1), F.greatest(F.size("words") - (_WINDOW - 1), F.lit(0)))
     rows = rows.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
@@ -64,11 +68,10 @@ def text_counts(docs: DataFrame) -> DataFrame:
     # of equal neighbours, and add up what those windows cover.
     placed = F.sort_array(F.transform("grams", lambda g, i: F.struct(g.alias("g"), i.alias("i"))))
     rows = rows.withColumn("grams", F.when(F.size(F.array_distinct("grams")) < F.size("grams"), placed))
-    after = lambda name: F.slice(name, F.lit(2), F.greatest(F.size(name), F.lit(1)))
-    pairs = F.zip_with("grams", after("grams"), lambda a, b: F.when(a["g"] == b["g"], F.array(a["i"], b["i"])))
+    pairs = F.zip_with("grams", later("grams"), lambda a, b: F.when(a["g"] == b["g"], F.array(a["i"], b["i"])))
     places = F.sort_array(F.array_distinct(F.flatten(F.filter(pairs, lambda p: p.isNotNull()))))
     rows = rows.withColumn("places", F.when(F.col("grams").isNotNull(), places)).drop("grams")
-    covered = F.zip_with("places", after("places"), lambda a, b: F.least(F.coalesce(b - a, F.lit(_WINDOW)), F.lit(_WINDOW)))
+    covered = F.zip_with("places", later("places"), lambda a, b: F.least(F.coalesce(b - a, F.lit(_WINDOW)), F.lit(_WINDOW)))
     total = F.aggregate(covered, F.lit(0).cast("long"), lambda s, x: s + x)
     return rows.withColumn("n_repeat_words", F.coalesce(total, F.lit(0)).cast("long")).drop("places")
 
@@ -92,7 +95,7 @@ def _ngrams(docs: DataFrame, buckets: int | None, *keep: str) -> DataFrame:
 
 
 def likelihood_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int | None = None, smoothing: float = 1.0) -> DataFrame:
-    """``gram``, ``ratio`` and ``common`` of every distinct n-gram of ``docs``, or of every bucket.
+    """``gram``, ``ratio`` and ``common`` of every distinct n-gram of ``docs``, or of every bucket that has one.
 
     ``ratio`` is the log of its probability in the trusted texts over that in
     all ``docs``; ``common`` n-grams make up at least 1/65,536 of the corpus each.
@@ -102,10 +105,7 @@ def likelihood_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int | No
     """
     marks = stored(trusted_ids.select("doc_id", F.lit(1).alias("trusted")).distinct(), "trusted-ids")
     marked = docs.join(F.broadcast(marks) if marks.count() <= _BROADCAST_IDS else marks, "doc_id", "left")
-    grams = _ngrams(marked, buckets, "trusted").withColumn("seen", F.lit(1))
-    # One more row per bucket, so that the table has them all.
-    empty = docs.sparkSession.range(buckets or 0).withColumnRenamed("id", "gram")
-    counts = grams.unionByName(empty, allowMissingColumns=True).groupBy("gram").agg(F.count("seen").alias("raw"), F.count("trusted").alias("good"))
+    counts = _ngrams(marked, buckets, "trusted").groupBy("gram").agg(F.count("*").alias("raw"), F.count("trusted").alias("good"))
     counts = stored(counts, "ngram-counts")
     sums = counts.agg(F.sum("raw").alias("all_raw"), F.sum("good").alias("all_good")).first()
     # Counts are compared at the size of the trusted corpus, so that smoothing weighs on both alike.
@@ -133,6 +133,9 @@ def mean_bucket_ratio(docs: DataFrame, ratios: DataFrame, buckets: int) -> DataF
     """What ``mean_ratio`` gives, from the ratios of hash buckets, which go to where the texts are."""
     chunk = F.floor(F.col("gram") / _CHUNK).alias("chunk")
     row = F.struct("gram", F.col("ratio").cast("float").alias("ratio"))
+    # Empty buckets hold their places in a chunk.
+    every = ratios.select("gram", "ratio").unionByName(docs.sparkSession.range(buckets).select(F.col("id").alias("gram"), F.lit(None).cast("double").alias("ratio")))
+    ratios = every.groupBy("gram").agg(F.max("ratio").alias("ratio"))
     table = stored(ratios.groupBy(chunk).agg(F.sort_array(F.collect_list(row))["ratio"].alias("ratios")), "bucket-ratios")
     grams = _ngrams(docs, buckets, "doc_id").select("doc_id", chunk, (F.col("gram") % _CHUNK).cast("int").alias("place"))
     found = grams.join(F.broadcast(table) if buckets <= _BROADCAST_BUCKETS else table, "chunk")
