@@ -86,11 +86,11 @@ def _ngrams(docs: DataFrame, buckets: int | None, *keep: str) -> DataFrame:
 
     It is a 64-bit hash or, with ``buckets``, the number of the hash's bucket.
     """
-    words = docs.select(*keep, _words(F.lower("text")).alias("word"))
+    words = docs.select(*keep, F.transform(_words(F.lower("text")), lambda w: F.xxhash64(w)).alias("word"))
     following = F.slice("word", F.lit(2), F.greatest(F.size("word"), F.lit(1))).alias("next")
     pairs = words.select(*keep, "word", following).select(*keep, F.explode(F.arrays_zip("word", "next")).alias("at"))
     pair = F.when(F.col("at.next").isNotNull(), F.xxhash64("at.word", "at.next"))
-    grams = pairs.select(*keep, F.explode(F.array(F.xxhash64("at.word"), pair)).alias("gram")).where("gram is not null")
+    grams = pairs.select(*keep, F.explode(F.array("at.word", pair)).alias("gram")).where("gram is not null")
     return grams.select(*keep, F.col("gram").bitwiseAND(F.lit(buckets - 1)).alias("gram")) if buckets else grams
 
 
