@@ -22,7 +22,7 @@ from walletlens.operators import reports as rp
 from walletlens.operators.insights import campaign_list as campaign_rows
 from walletlens.operators.risk import decline_labels
 from walletlens.plans import scoring
-from walletlens.plans.ledger import Ledger
+from walletlens.plans.ledger import Ledger, newest_entry
 from walletlens.plans.risk import RiskRun
 from walletlens.plans.run import WalletShareRun
 from walletlens.plans.segmentation import SegmentationRun
@@ -393,6 +393,23 @@ def report_bundle(
     )
 
 
+def report_saved_run(spark: SparkSession, saved_root: str, centroids: DataFrame, output_root: str) -> DataFrame:
+    """All report tables from what a full run saved under ``saved_root``; no model is fitted.
+
+    ``centroids`` has one row per ``cluster_id`` and one column per feature; its
+    values are reported as they are. Returns (table_name, rows).
+    """
+    saved = TableWriter(spark, saved_root, "csv")
+    for step, name in (("wallet_share", "customer_features"), ("segment_and_risk", "segment_and_risk")):
+        tables = newest_entry(spark, saved_root, step)[1]
+        if name not in tables:
+            raise FileNotFoundError(f"no finished run saved {name!r} under {saved_root!r}")
+        saved.saved[name] = tables[name]
+    features = [c for c in centroids.columns if c != "cluster_id"]
+    long = centroids.unpivot("cluster_id", features, "feature", "centroid_z")
+    return report_bundle(spark, saved.read("customer_features"), saved.read("segment_and_risk"), output_root, centroids=long)
+
+
 # ---------------------------------------------------------------------- export
 
 
