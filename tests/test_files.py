@@ -5,7 +5,7 @@ import os
 import tempfile
 from decimal import Decimal
 
-from walletlens.plans.jobs import _csv_ready, _csv_schema, _from_csv
+from walletlens.plans.tables import csv_ready, csv_schema, from_csv
 from walletlens.sources import files
 
 
@@ -17,8 +17,8 @@ def test_csv_round_trip_keeps_every_value(spark):
     schema = "k string, t string, e string, d decimal(28,2), f double, day date, at timestamp, r array<string>"
     df = spark.createDataFrame(rows, schema)
     root = tempfile.mkdtemp(prefix="walletlens-csv-")
-    path = files.write_csv_table(_csv_ready(df), root, "t")
-    back = _from_csv(files.read_csv_table(spark, path, _csv_schema(df.schema)), df.schema)
+    path = files.write_csv_table(csv_ready(df), root, "t")
+    back = from_csv(files.read_csv_table(spark, path, csv_schema(df.schema)), df.schema)
     assert back.count() == 2
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 

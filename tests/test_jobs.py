@@ -42,3 +42,21 @@ def test_row_count_guard(spark):
         assert "10 rows" in str(err)
     else:
         raise AssertionError("a wrong expected size must stop the job")
+
+
+def test_csv_delivery_is_parsed_in_parts_unless_records_span_lines(spark):
+    raw, folder = _raw_folder(spark), tempfile.mkdtemp(prefix="walletlens-delivery-")
+    for name in jobs.WALLET_INPUTS:
+        spark.read.parquet(os.path.join(raw, f"{name}.parquet")).coalesce(1).write.options(**files.CSV_OPTIONS).csv(f"{folder}/{name}.csv")
+    assert not files.has_broken_lines(spark, f"{folder}/transactions.csv")
+    stages = {r["stage"]: r["rows"] for r in jobs.csv_delivery_job(spark, folder, tempfile.mkdtemp(prefix="walletlens-out-")).collect()}
+    assert stages["raw"] == len(TRANSACTIONS) and stages["eligible"] == 14
+
+    # Made up for the test: a line break and quotes inside a text.
+    texts = spark.createDataFrame([("a", 'one\n"two", three'), ("b", "plain"), ("c", "")], "k string, v string")
+    path = files.write_csv_table(texts, folder, "texts")
+    assert files.has_broken_lines(spark, path)
+    assert files.read_csv_table(spark, path, texts.schema).exceptAll(texts).isEmpty()
+    plain = files.write_csv_table(texts.where("k != 'a'"), folder, "plain")
+    back = files.read_csv_table(spark, plain, texts.schema, files.has_broken_lines(spark, plain))
+    assert sorted(map(tuple, back.collect())) == [("b", "plain"), ("c", "")]

@@ -28,9 +28,10 @@ from walletlens.plans.run import WalletShareRun
 from walletlens.plans.segmentation import SegmentationRun
 from walletlens.plans.tables import TableWriter, csv_ready, csv_schema, from_csv
 from walletlens.sources import files
-from walletlens.sources.tables import read_later_tables, read_raw_tables
+from walletlens.sources.tables import RawTables, read_later_tables, read_raw_tables
 from walletlens.session import require_checkpoint_dir
 
+WALLET_INPUTS = ("transactions", "customers", "category_codes", "payment_codes")
 WALLET_TABLES = [
     "valid_transactions",
     "quarantine_transactions",
@@ -137,9 +138,14 @@ def stage_counts(run: WalletShareRun) -> DataFrame:
 def csv_delivery_job(
     spark: SparkSession, delivery_dir: str, output_root: str, config: WalletConfig | None = None
 ) -> DataFrame:
-    """Raw CSV deliveries to the ten wallet-share tables; returns the counts of each cleaning stage."""
-    run = WalletShareRun(spark, read_raw_tables(spark, delivery_dir, "csv"), config)
+    """Raw CSV deliveries to the ten wallet-share tables; returns the counts of each cleaning stage.
+
+    The delivery's text is parsed once and written as typed tables, which all later steps read.
+    """
     writer = TableWriter(spark, output_root)
+    delivered = read_raw_tables(spark, delivery_dir, "csv")
+    landed = {name: writer.put(f"delivered_{name}", getattr(delivered, name)) for name in WALLET_INPUTS}
+    run = WalletShareRun(spark, RawTables(**landed), config)
     run_wallet_share(run, writer)
     counts = writer.put("stage_counts", stage_counts(run))
     run.release()
@@ -272,9 +278,6 @@ def score_new_customers(
 SUPPORT_TABLES = ("quarantine_customers", "kmeans_assignments", "cluster_centers")
 
 
-WALLET_INPUTS = ("transactions", "customers", "category_codes", "payment_codes")
-
-
 def full_run(
     spark: SparkSession,
     raw_dir: str,

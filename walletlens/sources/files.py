@@ -84,9 +84,19 @@ def write_csv_table(df: DataFrame, root: str, name: str, version: str | None = N
 _EMPTY_MARK = "\u001e"
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a header CSV folder written by :func:`write_csv_table` with its schema."""
-    raw = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
+def has_broken_lines(spark: SparkSession, path: str) -> bool:
+    """Whether some line of a CSV folder ends inside quotes, so that its record goes on in the next line."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.option("lineSep", "\n").text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, broken_lines: bool = True) -> DataFrame:
+    """Read a header CSV folder written by :func:`write_csv_table` with its schema.
+
+    Many tasks can share a large file only if no record has ``broken_lines``.
+    """
+    options = CSV_OPTIONS | {"multiLine": str(broken_lines).lower(), "emptyValue": _EMPTY_MARK}
+    raw = spark.read.schema(schema).options(**options).csv(path)
     return raw.select(
         *[
             F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)

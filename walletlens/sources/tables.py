@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from walletlens.sources.files import read_csv_table
+from walletlens.sources.files import has_broken_lines, read_csv_table
 
 TRANSACTIONS = T.StructType(
     [
@@ -83,7 +83,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
     schema = SCHEMAS[name]
     path = os.path.join(base_dir, f"{name}.{fmt}")
     if fmt == "csv":
-        return read_csv_table(spark, path, schema)
+        return read_csv_table(spark, path, schema, has_broken_lines(spark, path))
     return spark.read.schema(schema).format(fmt).load(path)
 
 
