@@ -40,6 +40,25 @@ def test_kmeans_recovers_planted_clusters(spark):
         assert means[j] == pytest.approx(tuple(c), abs=1e-9)
 
 
+def test_kmeans_pass_sums_each_start_over_packed_rows(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(1000, 2))
+    df = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(x)], "customer_id long, a double, b double")
+    vectors = cl._vectors(df.coalesce(2), COLS)
+    assert vectors.count() <= 2
+    before = {0: rng.normal(size=(3, 2)), 1: rng.normal(size=(4, 2)), 2: rng.normal(size=(3, 2))}
+    after = {i: c + 0.3 for i, c in before.items()}
+    got = {(r["config"], r["cluster"]): r for r in cl._lloyd_pass(vectors, after, before, 2)}
+    for i in after:
+        apart, earlier = (((x[:, None] - c[None]) ** 2).sum(axis=2) for c in (after[i], before[i]))
+        label = apart.argmin(axis=1)
+        for j in set(label):
+            mine, row = label == j, got.pop((i, j))
+            assert (row["n"], row["changed"]) == (mine.sum(), (mine & (earlier.argmin(axis=1) != j)).sum())
+            assert [row["sse"], row["s0"], row["s1"]] == pytest.approx([apart[mine, j].sum(), *x[mine].sum(axis=0)], rel=1e-9)
+    assert not got
+
+
 def test_kmeans_has_no_pass_limit(spark):
     # Evenly spread points converge slowly.
     spread = [(i, float(i), 0.0) for i in range(600)]
