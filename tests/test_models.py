@@ -180,3 +180,8 @@ def test_silhouettes_of_several_clusterings_match_brute_force(spark, block_rows)
             scores.append(0.0 if (lab == lab[i]).sum() == 1 else (b - a) / max(a, b))
         assert got[name] == pytest.approx(np.mean(scores), rel=1e-12)
     assert got["one"] is None
+
+
+def test_exact_silhouette_copies_rows_a_bounded_number_of_times():
+    assert [cl._block_count(n, 250_000) for n in (0, 1500, 400_000, 3_000_000)] == [1, 1, 12, 12]
+    assert cl._block_count(10_000_000, 250_000) == 40
