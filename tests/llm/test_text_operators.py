@@ -176,6 +176,17 @@ def test_packing_keeps_every_token_once(documents):
     assert max(used.values()) == 256 and sum(n < 256 for n in used.values()) <= 8
 
 
+def test_related_pieces_are_packed_side_by_side(spark):
+    # Every piece holds common ids and the one of its topic.
+    rows = [(i, 0, np.array([*range(10), 100 + i % 40], "<u4").tobytes(), 11) for i in range(800)]
+    dealt = packing.deal_by_rare_ids(spark.createDataFrame(rows, packing.PIECES))
+    found = dealt.select(F.spark_partition_id().alias("part"), (F.col("doc_id") % 40).alias("topic")).collect()
+    assert len(found) == 800
+    parts = len({r["part"] for r in found})
+    assert len({(r["part"], r["topic"]) for r in found}) < 40 + parts
+    assert sum(a != b for a, b in zip(found, found[1:], strict=False)) < 40 + parts
+
+
 def test_toxicity_on_held_out_texts(spark, documents):
     # Harmless stand-ins for toxic words.
     texts = [prose(30) + (" grumble flurbed" if i % 5 == 0 else "") for i in range(400)] + [None, ""]

@@ -1,7 +1,8 @@
 """Packing documents into training sequences with their lexical neighbours.
 
 Whole windows of long documents are sequences of their own. What is left of
-each document goes to shards. A shard keeps an inverted index with BM25 weights
+each document goes to shards, in the order of its rarest token ids across the
+corpus, so that related pieces share a shard however large the corpus is. A shard keeps an inverted index with BM25 weights
 over token ids; each seed document asks it for unused neighbours, which fill
 the seed's window greedily. The last one is cut to fit, and its rest stays in
 the shard, so only the last window of a shard is padded.
@@ -37,8 +38,8 @@ def tokenize(docs: DataFrame, vocabulary: str, window: int, end_id: int) -> Data
         encoder = Encoder(vocabulary)
         for batch in batches:
             texts = [t if isinstance(t, str) else "" for t in batch["text"]]
-            # About four million characters at a time.
-            turns = np.cumsum([len(t) for t in texts]) // (4 << 20)
+            # About a million characters at a time, to keep the work arrays small.
+            turns = np.cumsum([len(t) for t in texts]) // (1 << 20)
             cuts = [*np.flatnonzero(np.diff(turns, prepend=-1)), len(texts)]
             for a, b in zip(cuts, cuts[1:], strict=False):
                 rows = []
@@ -50,6 +51,42 @@ def tokenize(docs: DataFrame, vocabulary: str, window: int, end_id: int) -> Data
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(scan, PIECES)
 
 
+def deal_by_rare_ids(pieces: DataFrame) -> DataFrame:
+    """``pieces`` in sorted ranges of the two rarest token ids that each shares with any other piece.
+
+    Pieces count as sharing an id wherever they stand in the corpus. Ranges
+    end with the document's id, so a frequent id is split among tasks.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            if len(batch):
+                more = np.bincount(np.concatenate([np.unique(np.frombuffer(ids, "<u4")) for ids in batch["ids"]]), minlength=len(total))
+                more[: len(total)] += total
+                total = more
+        yield pd.DataFrame({"id": np.flatnonzero(total), "pieces": total[total > 0]})
+
+    # At most one row for each entry of the vocabulary.
+    counts = pieces.select("ids").mapInPandas(count, "id long, pieces long").groupBy("id").agg(F.sum("pieces").alias("pieces")).toPandas()
+    holders = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 0, np.int64)
+    holders[counts["id"].to_numpy(np.int64)] = counts["pieces"]
+
+    def lead(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rarest = np.full((len(batch), 2), -1)
+            for row, ids in enumerate(batch["ids"]):
+                shared = np.unique(np.frombuffer(ids, "<u4"))
+                shared = shared[holders[shared] > 1]
+                found = shared[np.argsort(holders[shared], kind="stable")[:2]]
+                rarest[row, : len(found)] = found
+            yield batch.assign(rarest=rarest[:, 0], second=rarest[:, 1])
+
+    order = ["rarest", "second", "doc_id", "start"]
+    dealt = pieces.mapInPandas(lead, PIECES + ", rarest long, second long").repartitionByRange(*order)
+    return dealt.sortWithinPartitions(*order).select(*pieces.columns)
+
+
 class Index:
     """Inverted index of a shard: for each token id the pieces that hold it and their BM25 weights."""
 
@@ -157,5 +194,5 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = 2048, end_id:
                     yield from windows(last=False)
         yield from windows(last=True)
 
-    rest = pieces.where(~whole).repartition("doc_id").sortWithinPartitions("doc_id", "start")
+    rest = deal_by_rare_ids(pieces.where(~whole))
     return alone.unionByName(rest.mapInPandas(pack, PIECES + ", sequence_id long, offset long"))

@@ -19,7 +19,7 @@ _CUT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 # White space beyond ASCII; texts that hold any are encoded as a whole.
 _WIDE_SPACE = re.compile("[\x85\xa0  -     　]")
 _MOST_STRETCHES = 1 << 20
-_SLOT_BITS = 22
+_SLOT_BITS = 20
 
 
 class Encoder:
