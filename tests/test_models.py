@@ -59,6 +59,22 @@ def test_kmeans_pass_sums_each_start_over_packed_rows(spark):
     assert not got
 
 
+def test_kmeans_pass_counts_changes_only_where_earlier_centres_are_given(spark):
+    rows = [(i, float(i % 4), 0.0) for i in range(40)]
+    vectors = cl._vectors(spark.createDataFrame(rows, "customer_id long, a double, b double"), COLS)
+    # The rows at 1 are as near to the first centre as to the second.
+    centers = {0: np.array([[0.0, 0.0], [2.0, 0.0]]), 1: np.array([[0.0, 0.0], [2.0, 0.0]])}
+    got = {}
+    for r in cl._lloyd_pass(vectors, centers, {1: np.array([[0.0, 0.0], [1.0, 0.0]])}, 2, np.float32):
+        got[r["config"], r["cluster"]] = (r["n"], r["sse"], r["changed"], r["s0"])
+    assert got == {(0, 0): (20, 10.0, 20, 10.0), (0, 1): (20, 10.0, 20, 50.0), (1, 0): (20, 10.0, 10, 10.0), (1, 1): (20, 10.0, 0, 50.0)}
+
+
+def test_cluster_sizes_bound_the_rows_that_moved():
+    assert cl._moved_at_least({0: 5, 1: 5}, {0: 2, 1: 7, 2: 1}) == 3
+    assert cl._moved_at_least({0: 5, 1: 5}, {0: 5, 1: 5}) == 0
+
+
 def test_kmeans_has_no_pass_limit(spark):
     # Evenly spread points converge slowly.
     spread = [(i, float(i), 0.0) for i in range(600)]
