@@ -222,3 +222,20 @@ def test_empty_tables(documents):
         packing.pack_documents(docs, vocabulary), secret_scan.find_secrets(docs, secret_scan.train(docs)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_runs_of_a_frequent_token_are_settled_by_many_tasks(spark):
+    # One token with 200 texts, the first of them in two documents; another token with a single text.
+    rows = [(repeats._SHARED, 7, text, text, 0, 1) for text in range(200)]
+    rows += [(repeats._SHARED, 7, 0, 500, 0, 1), (repeats._SHARED, 8, 1, 1, 0, 1), (repeats._SHARED, 8, 1, 2, 0, 1)]
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        settled = repeats._across(spark.createDataFrame(rows, repeats._FOUND)).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(setting, before)
+    repeated = {(r["token"], r["text"], r["doc"]) for r in settled if r["kind"] == repeats._REPEATED}
+    assert repeated == {(7, 0, 500), (8, 1, 2)}
+    assert sorted(r["text"] for r in settled if r["kind"] == repeats._OPEN) == list(range(200))
+    assert len({r["task"] for r in settled if r["token"] == 7}) > 1
