@@ -1,15 +1,18 @@
 """Plan shape: no row-at-a-time Python UDFs, no window over a whole table in one
 task, and column pruning that reaches the Parquet scan."""
 
+import datetime as dt
 import os
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from walletlens.config import WalletConfig
 from walletlens.operators import evaluation as ev
-from walletlens.operators import quality
+from walletlens.operators import quality, wallet
+from walletlens.operators.prepare import StudyBounds, hot_keys
 from walletlens.plans import queries
 from walletlens.sources.tables import read_raw_tables
 
@@ -67,3 +70,40 @@ def test_validation_shuffles_raw_rows_once(spark):
     # One exchange by id; the lookups travel as broadcasts. No sort: every aggregate buffer has a fixed width.
     assert len(re.findall(r"Exchange hashpartitioning\(transaction_id", plan)) == 1
     assert "SortAggregate" not in plan and "Window" not in plan
+
+
+def matched_rows(spark, amounts):
+    """Focal-card grocery rows of one cardholder, made up for the test."""
+    day, opened = dt.date(2024, 3, 1), dt.date(2020, 1, 1)
+    rows = [(1, day, Decimal(a), 1, "Grocery", "ABC Bank Credit Card", True, opened, None) for a in amounts]
+    return spark.createDataFrame(
+        rows,
+        "customer_id long, transaction_date date, net_amount decimal(18,2), txn_count long, category string, "
+        "payment_method string, is_focal boolean, credit_card_open_date date, credit_card_closed_date date",
+    )
+
+
+def test_spend_travels_as_plain_numbers_and_stays_exact(spark):
+    amounts = ["9999999999999999.99", "9999999999999999.99", "-0.05", "-12.34", "0.07"]
+    rows = matched_rows(spark, amounts)
+    bounds = StudyBounds(dt.date(2024, 1, 1), dt.date(2024, 12, 31))
+    activity = wallet.customer_activity(rows, bounds, ["ABC Bank Credit Card"], WalletConfig())
+    # A sum of long decimals would carry an "isEmpty" flag beside it through the shuffle.
+    assert "isEmpty#" not in plan_of(activity)
+    row = activity.first()
+    expected = sum(map(Decimal, amounts))
+    assert [row[c] for c in ("total", "abc", "h1_total", "grocery_spend")] == [expected] * 4
+    assert row["h2_total"] == row["other_spend"] == 0
+
+
+def test_monthly_spend_travels_as_plain_numbers(spark):
+    monthly = wallet.monthly_spend(matched_rows(spark, ["10.25", "-0.50"]))
+    assert "isEmpty#" not in plan_of(monthly)
+    assert tuple(monthly.first()) == (1, dt.date(2024, 3, 1), Decimal("9.75"), Decimal("9.75"))
+
+
+def test_hot_keys_are_those_with_their_share_of_the_rows(spark):
+    # Key -5 has exactly 1% of the 10,000 rows with a key, key 3 has 5%, key 8 one row too few.
+    key = F.expr("CASE WHEN id < 100 THEN -5 WHEN id < 600 THEN 3 WHEN id < 699 THEN 8 WHEN id < 10000 THEN id END")
+    assert sorted(hot_keys(spark.range(12_000).select(key.alias("k")), "k", 0.01)) == [-5, 3]
+    assert hot_keys(spark.range(0).select(F.col("id").alias("k")), "k", 0.01) == []
