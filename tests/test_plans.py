@@ -107,3 +107,11 @@ def test_hot_keys_are_those_with_their_share_of_the_rows(spark):
     key = F.expr("CASE WHEN id < 100 THEN -5 WHEN id < 600 THEN 3 WHEN id < 699 THEN 8 WHEN id < 10000 THEN id END")
     assert sorted(hot_keys(spark.range(12_000).select(key.alias("k")), "k", 0.01)) == [-5, 3]
     assert hot_keys(spark.range(0).select(F.col("id").alias("k")), "k", 0.01) == []
+
+
+def test_customers_are_dealt_by_id_before_they_are_compared(spark):
+    customers = read_raw_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).customers
+    plan = plan_of(quality.customer_status(customers))
+    # The only exchange lies below every aggregate, so no task has to hold all rows it reads.
+    assert plan.count("Exchange") == 1
+    assert plan.index("Exchange") > plan.rindex("Aggregate")
