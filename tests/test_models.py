@@ -201,3 +201,12 @@ def test_silhouettes_of_several_clusterings_match_brute_force(spark, block_rows)
 def test_exact_silhouette_copies_rows_a_bounded_number_of_times():
     assert [cl._block_count(n, 250_000) for n in (0, 1500, 400_000, 3_000_000)] == [1, 1, 12, 12]
     assert cl._block_count(10_000_000, 250_000) == 40
+
+
+def test_leaf_contributions_are_looked_up_not_summed_again_for_each_customer(monkeypatch):
+    leaf = explain.LeafTerm(2.0, [0, 2], [[(0.5, True)], [(1.0, False), (3.0, True)]], [0.25, 0.5])
+    monkeypatch.setattr(explain, "_shapley_weight", None)
+    x = np.array([[0.0, 9.0, 2.0], [1.0, 9.0, 2.0], [0.0, 9.0, 4.0], [1.0, 9.0, 0.0]])
+    # Shapley values of 2 * a * b, where a and b are 1 on the branch and 0.25 and 0.5 on average.
+    expected = [[1.125, 0, 0.625], [-0.375, 0, 0.125], [0.375, 0, -0.625], [-0.125, 0, -0.125]]
+    np.testing.assert_allclose(explain._tree_contributions(x, [leaf], 3), expected)
