@@ -7,6 +7,7 @@ import re
 from decimal import Decimal
 
 import pytest
+from builders import customer
 from pyspark.sql import functions as F
 
 from walletlens.config import WalletConfig
@@ -14,7 +15,7 @@ from walletlens.operators import evaluation as ev
 from walletlens.operators import quality, wallet
 from walletlens.operators.prepare import StudyBounds, hot_keys
 from walletlens.plans import queries
-from walletlens.sources.tables import read_raw_tables
+from walletlens.sources.tables import SCHEMAS, read_raw_tables
 
 
 def plan_of(df) -> str:
@@ -110,7 +111,7 @@ def test_hot_keys_are_those_with_their_share_of_the_rows(spark):
 
 
 def test_customers_are_dealt_by_id_before_they_are_compared(spark):
-    customers = read_raw_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).customers
+    customers = spark.createDataFrame([customer(1, "2020-01-01"), customer(2, "2021-5-1")], SCHEMAS["customers"])
     plan = plan_of(quality.customer_status(customers))
     # The only exchange lies below every aggregate, so no task has to hold all rows it reads.
     assert plan.count("Exchange") == 1
