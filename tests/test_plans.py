@@ -7,7 +7,7 @@ import re
 from decimal import Decimal
 
 import pytest
-from builders import customer
+from builders import customer, raw_tables, transaction
 from pyspark.sql import functions as F
 
 from walletlens.config import WalletConfig
@@ -116,3 +116,10 @@ def test_customers_are_dealt_by_id_before_they_are_compared(spark):
     # The only exchange lies below every aggregate, so no task has to hold all rows it reads.
     assert plan.count("Exchange") == 1
     assert plan.index("Exchange") > plan.rindex("Aggregate")
+
+
+def test_transactions_are_dealt_by_id_before_they_are_grouped(spark):
+    rows = [transaction(i, 1, "01-02-2024", "Sale", 10, 1, 3) for i in range(3)]
+    plan = plan_of(quality.transactions_by_id(raw_tables(spark, rows, []).transactions))
+    assert plan.count("Exchange") == 1
+    assert plan.index("Exchange") > plan.rindex("Aggregate")
