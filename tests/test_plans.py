@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from walletlens.config import WalletConfig
 from walletlens.operators import evaluation as ev
 from walletlens.operators import quality, wallet
-from walletlens.operators.prepare import StudyBounds, hot_keys
+from walletlens.operators.prepare import StudyBounds, hot_keys, match_cardholders
 from walletlens.plans import queries
+from walletlens.plans.run import WalletShareRun
 from walletlens.sources.tables import SCHEMAS, read_raw_tables
 
 
@@ -123,3 +124,20 @@ def test_transactions_are_dealt_by_id_before_they_are_grouped(spark):
     plan = plan_of(quality.transactions_by_id(raw_tables(spark, rows, []).transactions))
     assert plan.count("Exchange") == 1
     assert plan.index("Exchange") > plan.rindex("Aggregate")
+
+
+def test_features_keep_only_the_spend_of_matched_rows(spark):
+    rows = [transaction(i, 1, f"{i + 1:02d}-02-2024", "Sale", 10, 1, 3) for i in range(3)]
+    run = WalletShareRun(spark, raw_tables(spark, [*rows, rows[0]], [customer(1, "2024-01-01")]))
+    assert [(r["monetary"], r["n_active_rows"]) for r in run.features.collect()] == [(Decimal(30), 3)]
+    assert "checked" not in vars(run) and "enriched_full" not in vars(run)
+    assert not {"transaction_id", "loaded_at", "transaction_amount"} & set(run.spend_rows.columns)
+
+
+def test_rows_of_hot_customers_are_matched_without_reading_all_rows_again(spark):
+    rows = spark.range(1000).selectExpr("id AS transaction_id", "if(id < 700, 1, id) AS customer_id", "current_date() AS transaction_date")
+    cards = spark.range(900).selectExpr("id AS customer_id", "id AS card")
+    matched = match_cardholders(rows, cards, [1])
+    assert "Union" not in plan_of(matched)
+    assert matched.columns == ["customer_id", "transaction_id", "transaction_date", "card"]
+    assert matched.count() == 900 and matched.where("customer_id = card").distinct().count() == 900
