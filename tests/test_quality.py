@@ -80,3 +80,23 @@ def test_value_moved_between_columns_is_a_conflict(spark):
     got, _ = reasons_of(spark, GOOD + [row for pair in pairs for row in pair])
     assert len(got) == 6
     assert all("duplicate_id" in reasons for _, reasons in got)
+
+
+def test_tables_are_compared_without_moving_their_rows(spark):
+    from walletlens.operators import quality
+
+    def table(*rows):
+        return spark.createDataFrame(rows, "a string, b string, c array<string>")
+
+    one, moved, other = ("x", None, ["r"]), (None, "x", ["r"]), ("y", "z", None)
+    cases = [
+        ((one, one, other), (other, one, one), (3, 3, True)),
+        ((one, one, other), (one, other, other), (3, 3, False)),
+        ((one,), (moved,), (1, 1, False)),
+        ((one, other), (one,), (2, 1, False)),
+        ((), (), (0, 0, True)),
+    ]
+    for first, second, expected in cases:
+        assert tuple(quality.compare_tables(table(*first), table(*second)).first()) == expected
+    plan = quality.compare_tables(table(one), table(other))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
